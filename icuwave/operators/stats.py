@@ -60,12 +60,12 @@ def hourly_rate_histogram(runs: DataFrame, period: int = PERIOD, max_hour: int |
     k = _keys(keys)
     first = (F.col("pos") / F.lit(period)).cast("long") + 1
     last = ((F.col("pos") + F.col("n") - 1) / F.lit(period)).cast("long") + 1
+    src = runs.where(F.col("n") > 0)
     if max_hour is not None:
+        # Runs starting beyond the last hour are dropped first: sequence() would count down.
+        src = src.where(F.col("pos") < F.lit(max_hour * period))
         last = F.least(last, F.lit(max_hour).cast("long"))
-    pieces = runs.where(F.col("n") > 0).select(
-        *k, "pos", "n", "hr", F.explode(F.sequence(first, last)).alias("hour"))
-    if max_hour is not None:
-        pieces = pieces.where(F.col("hour") <= max_hour)
+    pieces = src.select(*k, "pos", "n", "hr", F.explode(F.sequence(first, last)).alias("hour"))
     start = F.greatest(F.col("pos"), (F.col("hour") - 1) * period)
     end = F.least(F.col("pos") + F.col("n"), F.col("hour") * period)
     return (pieces.select(*k, F.col("hour").cast("int").alias("hour"), "hr",

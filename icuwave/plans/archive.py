@@ -164,31 +164,41 @@ def outcomes_without_recordings(spark: SparkSession, root: str) -> DataFrame:
 
 # --- headers and decoding ---------------------------------------------------------------------
 
+def catalog_from_files(files: DataFrame, headers: DataFrame) -> DataFrame:
+    """Segment catalog from file metadata (``path, length[, modified]``) and header bytes
+    (``path, content`` of header keys): pairs, parsed headers, common format, decode status."""
+    return hd.with_decode_status(hd.parse_segment_headers(sg.pair_segments(files), headers))
+
+
 def segment_catalog(spark: SparkSession, root: str,
                     batches: Iterable[int] | None = None) -> DataFrame:
     """Every header/data pair with its parsed header, common format and decode status.
 
     Reads header bytes only; data files contribute their length.
     """
-    files = _files(spark, root, batches)
-    pairs = sg.pair_segments(files)
     headers = (read_record_files(spark, root, ("path", "content"), batches)
                .where(is_segment_file(F.col("path")) & F.col("path").endswith(".hea")))
-    return hd.with_decode_status(hd.parse_segment_headers(pairs, headers))
+    return catalog_from_files(_files(spark, root, batches), headers)
 
 
-def decode_inputs(spark: SparkSession, root: str, segments: DataFrame,
-                  batches: Iterable[int] | None = None) -> DataFrame:
-    """Data bytes of the given decodable segments, joined to their header fields.
+def join_segment_bytes(data: DataFrame, segments: DataFrame) -> DataFrame:
+    """Data bytes (``path, content`` of data keys) joined to the header fields of ``segments``.
 
     The segment side is narrow and broadcast when its row count is small enough; otherwise both
     sides are shuffled on the data path.
     """
     meta = segments.select(F.col("dat_path").alias("path"), "batch", "patient_id", "segment",
                            "fs", "n_sig", "sig_len", "fmt", "channels")
+    return join_small(data.select("path", "content"), meta, "path")
+
+
+def decode_inputs(spark: SparkSession, root: str, segments: DataFrame,
+                  batches: Iterable[int] | None = None) -> DataFrame:
+    """Data bytes of the given decodable segments, read from the archive table, with their
+    header fields."""
     data = (read_record_files(spark, root, ("path", "content"), batches)
             .where(is_segment_file(F.col("path")) & F.col("path").endswith(".dat")))
-    return join_small(data, meta, "path")
+    return join_segment_bytes(data, segments)
 
 
 def parse_segment_headers(spark: SparkSession, root: str) -> DataFrame:
