@@ -72,7 +72,7 @@ def window_max(a: np.ndarray, lo: int, hi: int) -> np.ndarray:
     p = np.full(nb * k, -np.inf)
     start = max(0, -lo)
     src0 = max(0, lo)
-    count = n - src0
+    count = min(n - src0, nb * k - start)
     if count > 0:
         p[start:start + count] = a[src0:src0 + count]
     blocks = p.reshape(nb, k)
