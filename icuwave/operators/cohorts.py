@@ -12,7 +12,6 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from icuwave.session import join_small
 from icuwave.operators.timeline import SCORING_BATCHES, TRAINING_BATCHES
 
 
@@ -54,7 +53,7 @@ def outcome_labels(outcomes: DataFrame) -> DataFrame:
 def attach_labels(cohorts: DataFrame, labels: DataFrame) -> DataFrame:
     """Training patients keep only a non-null label; scoring patients are all kept, label NULL
     when unknown."""
-    j = join_small(cohorts, labels, "patient_id", "left")
+    j = cohorts.join(labels, "patient_id", "left")
     keep = (F.col("cohort") == "score") | F.col("label").isNotNull()
     return j.where(keep).select("batch", "patient_id", "cohort", "label")
 
@@ -63,7 +62,7 @@ def patients_without_outcome(patients: DataFrame, outcomes: DataFrame) -> DataFr
     """Archive patients with no outcome row ('absent') or only NULL flags ('null_flag')."""
     p = _flag_profile(outcomes).select(F.col("subject_id").cast("int").alias("patient_id"),
                                        "n_rows", "n_null")
-    j = join_small(patients, p, "patient_id", "left")
+    j = patients.join(p, "patient_id", "left")
     reason = (F.when(F.col("n_rows").isNull(), F.lit("absent"))
               .when(F.col("n_null") == F.col("n_rows"), F.lit("null_flag")))
     return j.select("batch", "patient_id", reason.alias("reason")).where(F.col("reason").isNotNull())
@@ -90,9 +89,9 @@ def outcomes_without_recordings(outcomes: DataFrame, patients: DataFrame) -> Dat
 
 def cohort_balance(cohorts: DataFrame, labels: DataFrame, with_features: DataFrame) -> DataFrame:
     """Per cohort: patients, labelled patients, deaths and patients with a long enough series."""
-    j = join_small(cohorts, labels, "patient_id", "left")
+    j = cohorts.join(labels, "patient_id", "left")
     f = with_features.select("patient_id", F.lit(True).alias("has_features"))
-    j = join_small(j, f, "patient_id", "left")
+    j = j.join(f, "patient_id", "left")
     return j.groupBy("cohort").agg(
         F.count(F.lit(1)).alias("n_patients"),
         F.count_if(F.col("label").isNotNull()).alias("n_labelled"),

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from icuwave.operators import stats as st
-from icuwave.session import join_small
 
 FEATURES = st.FEATURES
 
@@ -23,10 +22,10 @@ def stay_features(runs: DataFrame, labels: DataFrame, batches: DataFrame | None
     ``labels`` holds ``patient_id, label``; ``batches`` (optional) ``patient_id, batch``.
     """
     stats = st.whole_stay_statistics(runs, min_samples)
-    j = join_small(stats, labels.where(F.col("label").isNotNull()), "patient_id")
+    j = stats.join(labels.where(F.col("label").isNotNull()), "patient_id")
     cols = [*FEATURES, "label", "patient_id"]
     if batches is not None:
-        j = join_small(j, batches, "patient_id")
+        j = j.join(batches, "patient_id")
         cols.append("batch")
     return j.select(*cols)
 
@@ -46,10 +45,10 @@ def hourly_features(runs: DataFrame, labels: DataFrame, batches: DataFrame | Non
     else:
         rows = st.hourly_statistics(runs, period, hours, min_samples).drop("total_samples")
         extra = []
-    j = join_small(rows, labels, "patient_id", "left")
+    j = rows.join(labels, "patient_id", "left")
     cols = ["patient_id", "hour", *FEATURES, "label"]
     if batches is not None:
-        j = join_small(j, batches, "patient_id", "left")
+        j = j.join(batches, "patient_id", "left")
         cols.append("batch")
     return j.select(*cols, *extra)
 

@@ -20,8 +20,7 @@ from icuwave.operators import headers as hd
 from icuwave.operators import segments as sg
 from icuwave.operators import timeline as tl
 from icuwave.operators.beats import detect_beats as detect
-from icuwave.operators.rates import fill_missing_rates, heart_rate_runs, runs_on_timeline
-from icuwave.session import join_small
+from icuwave.session import join_small, spread_small_scan
 from icuwave.sources.archive import (ALL_BATCHES, read_outcomes, read_record_files)
 from icuwave.sources.archive import scan_record_files as scan_files
 
@@ -189,7 +188,7 @@ def join_segment_bytes(data: DataFrame, segments: DataFrame) -> DataFrame:
     """
     meta = segments.select(F.col("dat_path").alias("path"), "batch", "patient_id", "segment",
                            "fs", "n_sig", "sig_len", "fmt", "channels")
-    return join_small(data.select("path", "content"), meta, "path")
+    return join_small(spread_small_scan(data.select("path", "content"), "path"), meta, "path")
 
 
 def decode_inputs(spark: SparkSession, root: str, segments: DataFrame,
@@ -300,24 +299,9 @@ def cohort_balance(spark: SparkSession, root: str) -> DataFrame:
                              require_min_samples(spark, root))
 
 
-# --- beats and rates --------------------------------------------------------------------------
+# --- beats ------------------------------------------------------------------------------------
 
 def detect_beats(spark: SparkSession, root: str) -> DataFrame:
     """Beats in channel 0 of every usable segment."""
     segments = tl.usable_segments(segment_catalog(spark, root))
     return detect(decode_inputs(spark, root, segments))
-
-
-def rate_runs(spark: SparkSession, root: str, batches: Iterable[int] | None = None,
-              capped: bool = True) -> DataFrame:
-    """Heart-rate runs on each patient's timeline, undefined rates as 0:
-    ``batch, patient_id, segment, pos, n, hr``."""
-    timeline = segment_timeline(spark, root, batches, capped)
-    beats = detect(decode_inputs(spark, root, timeline, batches))
-    runs = fill_missing_rates(heart_rate_runs(beats, timeline))
-    return runs_on_timeline(runs, timeline)
-
-
-def archive_heart_rate_series(spark: SparkSession, root: str) -> DataFrame:
-    """Per-sample heart rate of every usable segment as runs on the patient timeline."""
-    return rate_runs(spark, root).select("batch", "patient_id", "segment", "pos", "n", "hr")

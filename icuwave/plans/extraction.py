@@ -242,3 +242,10 @@ def resume_feature_extraction(spark: SparkSession, root: str, out_dir: str | Non
     run_feature_extraction(spark, root, out, train=list(train_first), score=list(score_first))
     run_feature_extraction(spark, root, out)
     return written_features(spark, out)
+
+
+def archive_heart_rate_series(spark: SparkSession, root: str) -> DataFrame:
+    """Per-sample heart rate of every usable segment, as runs on the patient timeline:
+    ``batch, patient_id, segment, pos, n, hr`` (scoring batches capped at 15 hours)."""
+    _, _, runs = rate_inputs(spark, root, TRAINING + SCORING + (8, 9))
+    return runs.select("batch", "patient_id", "segment", "pos", "n", "hr")

@@ -65,3 +65,16 @@ def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
     if n <= max_rows:
         return big.join(F.broadcast(small), on, how)
     return big.join(small, on, how)
+
+
+def spread_small_scan(df: DataFrame, *keys: str) -> DataFrame:
+    """Spreads a scan that yields fewer partitions than the cluster has cores.
+
+    A large archive scans into many splits and is left alone (no shuffle of its bytes); a small
+    one, often a single row group, is hash-partitioned on ``keys`` so that per-row Python work
+    (decoding, beat detection) runs on every core.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target, *keys)
