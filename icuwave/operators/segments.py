@@ -90,8 +90,7 @@ def late_arrivals(files: DataFrame, max_gap_seconds: float = 3600.0) -> DataFram
     ``lag_seconds = hea_modified - dat_modified``, negative when the header came first.
     """
     pairs = pair_segments(files)
-    lag = (F.unix_micros(F.col("hea_modified").cast("timestamp"))
-           - F.unix_micros(F.col("dat_modified").cast("timestamp"))) / 1e6
+    lag = F.expr("timestampdiff(MICROSECOND, dat_modified, hea_modified)") / 1e6
     return (pairs.select("batch", "patient_id", "segment", "hea_modified", "dat_modified",
                          lag.alias("lag_seconds"))
             .where(F.abs(F.col("lag_seconds")) > max_gap_seconds))

@@ -84,6 +84,70 @@ GROUP BY ALL
 """
 
 
+KEY = r"'^1\.0/p0([0-9])/p([0-9]{6})/([^/]+)$'"
+
+PARSED_KEYS_SQL = rf"""
+SELECT path,
+       CASE WHEN regexp_matches(path, {KEY}) THEN CAST(regexp_extract(path, {KEY}, 1) AS INT) END AS batch,
+       CASE WHEN regexp_matches(path, {KEY}) THEN CAST(regexp_extract(path, {KEY}, 2) AS INT) END AS patient_id,
+       regexp_extract(path, '[^/]*$', 0) AS file_name,
+       split_part(regexp_extract(path, '[^/]*$', 0), '.', 1) AS record_name,
+       CASE WHEN strpos(regexp_extract(path, '[^/]*$', 0), '.') > 0
+            THEN regexp_extract(path, '\.([^.]*)$', 1) END AS ext
+FROM record_files
+"""
+
+SEGMENT_FILES_SQL = """
+SELECT path, length FROM record_files WHERE length(path) = 32 AND strpos(path, 'layout') = 0
+"""
+
+COHORTS_SQL = f"""
+SELECT batch, patient_id, CASE WHEN batch <= 5 THEN 'train' ELSE 'score' END AS cohort
+FROM ({ARCHIVE_PATIENTS_SQL}) WHERE batch <= 7
+"""
+
+OUTCOME_LABELS_SQL = """
+SELECT CAST(subject_id AS INT) AS patient_id, min(expire_flag) AS label
+FROM patients GROUP BY subject_id
+"""
+
+LABELLED_COHORTS_SQL = f"""
+SELECT c.batch, c.patient_id, c.cohort, l.label
+FROM ({COHORTS_SQL}) c LEFT JOIN ({OUTCOME_LABELS_SQL}) l USING (patient_id)
+WHERE c.cohort = 'score' OR l.label IS NOT NULL
+"""
+
+UNLABELLED_PATIENTS_SQL = f"""
+SELECT a.batch, a.patient_id,
+       CASE WHEN p.n IS NULL THEN 'absent' ELSE 'null_flag' END AS reason
+FROM ({ARCHIVE_PATIENTS_SQL}) a
+LEFT JOIN (SELECT subject_id, count(*) AS n, count(expire_flag) AS n_flag
+           FROM patients GROUP BY subject_id) p ON p.subject_id = a.patient_id
+WHERE p.n IS NULL OR p.n_flag = 0
+"""
+
+OUTCOMES_WITHOUT_FILES_SQL = f"""
+SELECT DISTINCT subject_id FROM patients
+WHERE subject_id IS NOT NULL
+  AND subject_id NOT IN (SELECT patient_id FROM ({ARCHIVE_PATIENTS_SQL}))
+"""
+
+LATE_PAIRS_SQL = rf"""
+WITH f AS (
+  SELECT path, modified,
+         regexp_extract(path, '^(.*)/[^/]*$', 1) AS dir,
+         CAST(regexp_extract(path, {KEY}, 1) AS INT) AS batch,
+         CAST(regexp_extract(path, {KEY}, 2) AS INT) AS patient_id,
+         split_part(regexp_extract(path, '[^/]*$', 0), '.', 1) AS segment,
+         regexp_extract(path, '\.([^.]*)$', 1) AS ext
+  FROM record_files
+  WHERE length(path) = 32 AND strpos(path, 'layout') = 0)
+SELECT h.batch, h.patient_id, h.segment, h.modified AS hea_modified, d.modified AS dat_modified,
+       (epoch_us(h.modified) - epoch_us(d.modified)) / 1e6 AS lag_seconds
+FROM f h JOIN f d ON h.dir = d.dir AND h.segment = d.segment
+WHERE h.ext = 'hea' AND d.ext = 'dat' AND abs(epoch_us(h.modified) - epoch_us(d.modified)) > 3600e6
+"""
+
 def _files(spark, root, batches=None, columns=("path", "modified", "length")):
     return read_record_files(spark, root, columns, batches)
 

@@ -134,7 +134,8 @@ def archive_pairs(spark, out: str) -> DataFrame:
     return EpochTable(f"{out}/pairs", PAIR_OUT).read(spark).drop("epoch")
 
 
-LANDED = T.StructType(schemas.RECORD_FILES.fields + [T.StructField("batch", T.IntegerType())])
+LANDED = T.StructType(schemas.RECORD_FILES.fields + [T.StructField("batch", T.IntegerType()),
+                                                      T.StructField("patient_id", T.IntegerType())])
 INVENTORY = T.StructType([
     T.StructField("batch", T.IntegerType()), T.StructField("patient_id", T.IntegerType()),
     T.StructField("total_samples", T.LongType()), T.StructField("complete_hours", T.IntegerType()),
@@ -145,28 +146,32 @@ def _land(df: DataFrame, keep_data: bool) -> DataFrame:
     """Files to keep for recomputation: metadata of all, header bytes, data bytes if asked."""
     p = F.col("path")
     keep = is_segment_file(p) & (p.endswith(".hea") | (p.endswith(".dat") & F.lit(keep_data)))
-    return df.select("path", "modified", "length",
-                     F.when(keep, F.col("content")).alias("content"),
-                     key_batch(p).alias("batch"))
+    return (df.select("path", "modified", "length",
+                      F.when(keep, F.col("content")).alias("content"),
+                      key_batch(p).alias("batch"), key_patient(p).alias("patient_id"))
+            .where(F.col("patient_id").isNotNull()))
 
 
 def _touched(landed: DataFrame, fresh: DataFrame) -> DataFrame:
-    ids = fresh.select(key_patient(F.col("path")).alias("pid")).where(F.col("pid").isNotNull()).distinct()
-    return landed.join(ids, key_patient(F.col("path")) == F.col("pid"), "left_semi")
+    """Landed files of the patients ``fresh`` touches.  ``landed`` is partitioned by patient, so
+    the semi join prunes the folders of other patients (dynamic partition pruning)."""
+    ids = (fresh.select(key_patient(F.col("path")).alias("patient_id"))
+           .where(F.col("patient_id").isNotNull()).distinct())
+    return landed.join(ids, "patient_id", "left_semi")
 
 
 def track_archive_inventory(stream: DataFrame, out: str, checkpoint: str,
                             available_now: bool = True):
     """Keeps ``out/inventory`` (per patient: samples on the timeline, completed hours) up to
     date; each micro-batch recomputes the patients its files belong to."""
-    landed = EpochTable(f"{out}/landed", LANDED, partition_by=["batch"])
+    landed = EpochTable(f"{out}/landed", LANDED, partition_by=["patient_id"])
     inventory = EpochTable(f"{out}/inventory", INVENTORY)
 
     def handle(df: DataFrame, epoch: int) -> None:
         spark = df.sparkSession
         landed.write(_land(df, keep_data=False), epoch)
         files = _touched(landed.read(spark, before=epoch + 1), df)
-        catalog, timeline, _ = ex.rates_from_files(files.drop("epoch"))
+        catalog, timeline, _ = ex.rates_from_files(files.drop("epoch", "batch", "patient_id"))
         inventory.write(tl.observed_hours(tl.series_lengths(timeline)), epoch)
 
     return run_stream(stream, handle, checkpoint, available_now)
@@ -187,14 +192,15 @@ def score_hours_stream(stream: DataFrame, model: PipelineModel, labels: DataFram
                        available_now: bool = True):
     """Scores scoring-cohort patient-hours as files arrive; ``out/risk`` holds, per patient-hour,
     the score of the latest recomputation (incomplete hours NULL until they complete)."""
-    landed = EpochTable(f"{out}/landed", LANDED, partition_by=["batch"])
+    landed = EpochTable(f"{out}/landed", LANDED, partition_by=["patient_id"])
     risk = EpochTable(f"{out}/risk", RISK)
     in_scope = stream.where(key_batch(F.col("path")).isin(*list(scoring_batches)))
 
     def handle(df: DataFrame, epoch: int) -> None:
         spark = df.sparkSession
         landed.write(_land(df, keep_data=True), epoch)
-        files = _touched(landed.read(spark, before=epoch + 1), df).drop("epoch")
+        files = _touched(landed.read(spark, before=epoch + 1), df).drop("epoch", "batch",
+                                                                        "patient_id")
         _, timeline, runs = ex.rates_from_files(files)
         rows = ex.scoring_rows(runs, timeline, labels)
         risk.write(md.score_hourly_risk(model, rows), epoch)

@@ -28,6 +28,14 @@ def _canon(rows):
 
 CASES = [
     (A.list_patients, A.ARCHIVE_PATIENTS_SQL),
+    (A.parse_record_key, A.PARSED_KEYS_SQL),
+    (A.filter_segment_files, A.SEGMENT_FILES_SQL),
+    (A.split_cohorts, A.COHORTS_SQL),
+    (A.read_patients, A.OUTCOME_LABELS_SQL),
+    (A.attach_labels, A.LABELLED_COHORTS_SQL),
+    (A.patients_without_outcome, A.UNLABELLED_PATIENTS_SQL),
+    (A.outcomes_without_recordings, A.OUTCOMES_WITHOUT_FILES_SQL),
+    (A.late_arrivals, A.LATE_PAIRS_SQL),
     (A.pair_segments, A.SEGMENT_PAIRS_SQL),
     (A.pair_orphans, A.SEGMENT_ORPHANS_SQL),
     (A.outcome_duplicates, A.OUTCOME_DUPLICATES_SQL),
@@ -41,7 +49,7 @@ CASES = [
 ]
 
 
-@pytest.mark.parametrize("sf", ["sf0.001", "sf0.01"])
+@pytest.mark.parametrize("sf", ["sf0.001", "sf0.01", "sf0.1"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_job_matches_reference_sql(spark, data_dir, sf, job, sql):
     root = os.path.join(data_dir, sf)
