@@ -138,6 +138,11 @@ def _scoring_back(spark, path):
                        *st.FEATURES, "label", "batch")
 
 
+QUARANTINE = T.StructType([
+    T.StructField("patient_id", T.IntegerType()), T.StructField("segment", T.StringType()),
+    T.StructField("path", T.StringType()), T.StructField("reason", T.StringType()),
+    T.StructField("cohort", T.StringType()), T.StructField("batch", T.IntegerType())])
+
 PROGRESS_SCHEMA = T.StructType([T.StructField("cohort", T.StringType()),
                                 T.StructField("batch", T.IntegerType())])
 
@@ -207,7 +212,7 @@ def extraction_summary(spark: SparkSession, root: str, out: str) -> DataFrame:
     written = (train.unionByName(score).groupBy("batch")
                .agg(F.count_distinct("patient_id").alias("n_written"),
                     F.count(F.lit(1)).alias("n_rows")))
-    q = spark.read.parquet(f"{out}/quarantine")
+    q = spark.read.schema(QUARANTINE).parquet(f"{out}/quarantine")
     issues = q.groupBy("batch").agg(
         F.count_if(F.col("reason").startswith("missing_")).alias("n_orphans"),
         F.count_if(~F.col("reason").startswith("missing_")).alias("n_decode_errors"))
