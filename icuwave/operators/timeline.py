@@ -29,17 +29,16 @@ def usable_segments(catalog: DataFrame, min_len: int = MIN_SEGMENT_LENGTH) -> Da
 
 def concat_segments(segments: DataFrame) -> DataFrame:
     """Adds ``offset``: the samples of the patient's earlier segments (by segment name)."""
-    seg = segments.withColumn("record", F.substring_index(F.col("segment"), "_", 1))
+    base = segments.withColumn("record", F.substring_index(F.col("segment"), "_", 1))
     within = (Window.partitionBy("patient_id", "record").orderBy("segment")
               .rowsBetween(Window.unboundedPreceding, -1))
-    seg = seg.withColumn("in_record", F.coalesce(F.sum("sig_len").over(within), F.lit(0)))
-    records = seg.groupBy("patient_id", "record").agg(F.sum("sig_len").alias("record_len"))
+    seg = base.withColumn("in_record", F.coalesce(F.sum("sig_len").over(within), F.lit(0)))
+    records = base.groupBy("patient_id", "record").agg(F.sum("sig_len").alias("record_len"))
     before = (Window.partitionBy("patient_id").orderBy("record")
               .rowsBetween(Window.unboundedPreceding, -1))
-    records = records.withColumn("record_offset",
-                                 F.coalesce(F.sum("record_len").over(before), F.lit(0)))
-    return (seg.join(records.select("patient_id", "record", "record_offset"),
-                     ["patient_id", "record"])
+    records = records.select("patient_id", "record", F.coalesce(
+        F.sum("record_len").over(before), F.lit(0)).alias("record_offset"))
+    return (seg.join(records, ["patient_id", "record"])
             .withColumn("offset", (F.col("record_offset") + F.col("in_record")).cast("long"))
             .drop("record", "in_record", "record_offset"))
 
