@@ -169,6 +169,8 @@ def track_archive_inventory(stream: DataFrame, out: str, checkpoint: str,
 
     def handle(df: DataFrame, epoch: int) -> None:
         spark = df.sparkSession
+        if df.isEmpty():
+            return
         landed.write(_land(df, keep_data=False), epoch)
         files = _touched(landed.read(spark, before=epoch + 1), df)
         catalog, timeline, _ = ex.rates_from_files(files.drop("epoch", "batch", "patient_id"))
@@ -198,6 +200,8 @@ def score_hours_stream(stream: DataFrame, model: PipelineModel, labels: DataFram
 
     def handle(df: DataFrame, epoch: int) -> None:
         spark = df.sparkSession
+        if df.isEmpty():
+            return
         landed.write(_land(df, keep_data=True), epoch)
         files = _touched(landed.read(spark, before=epoch + 1), df).drop("epoch", "batch",
                                                                         "patient_id")
