@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from icuwave.llm import boilerplate_lines, byte_bpe, licenses, source_mix
+from icuwave.llm import boilerplate_lines, byte_bpe, language_id, licenses, source_mix
+from icuwave.llm.text import id_remainder
 from icuwave.session import table_path
 
 # Split pattern of the byte-level rank files.
@@ -54,3 +55,13 @@ def license_matches(spark: SparkSession, root: str) -> DataFrame:
     source, line, license_id, digest."""
     docs = _table(spark, root, "documents").select("doc_id", "source", "text")
     return licenses.scan_licenses(docs, licenses.known_licenses(spark))
+
+
+def document_languages(spark: SparkSession, root: str) -> DataFrame:
+    """Language of every document, learnt from three quarters of them: doc_id, held_out (not used
+    for learning), lang_pred, score."""
+    docs = _table(spark, root, "documents").select(
+        "doc_id", "text", "lang", (id_remainder(F.col("doc_id"), 4) == 2).alias("held_out"))
+    model = language_id.train_language_model(docs.where(~F.col("held_out")).select("text", "lang"))
+    return (language_id.with_language(docs.drop("lang"), model, score="score")
+            .select("doc_id", "held_out", "lang_pred", "score"))
