@@ -7,7 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from icuwave.llm import boilerplate_lines, byte_bpe, language_id, licenses, source_mix
+from icuwave.llm import (backoff_model, boilerplate_lines, byte_bpe, language_id, licenses,
+                         source_mix, toxicity)
 from icuwave.llm.text import id_remainder
 from icuwave.session import table_path
 
@@ -65,3 +66,23 @@ def document_languages(spark: SparkSession, root: str) -> DataFrame:
     model = language_id.train_language_model(docs.where(~F.col("held_out")).select("text", "lang"))
     return (language_id.with_language(docs.drop("lang"), model, score="score")
             .select("doc_id", "held_out", "lang_pred", "score"))
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity of every document, learnt from four fifths of the labelled ones: doc_id, held_out
+    (its label was not used), score, predicted (1 from a score of 0.5)."""
+    docs = _table(spark, root, "documents").select(
+        "doc_id", "text", (id_remainder(F.col("doc_id"), 5) == 0).alias("held_out"))
+    labels = (_table(spark, root, "labels").where(id_remainder(F.col("doc_id"), 5) != 0)
+              .groupBy("doc_id").agg(F.max("toxic").alias("toxic")))
+    return (toxicity.with_toxicity(docs, toxicity.train_toxicity(docs, labels))
+            .select("doc_id", "held_out", "score",
+                    (F.col("score") >= 0.5).cast("int").alias("predicted")))
+
+
+def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Log10 probability of every document under a bigram model of six sevenths of them: doc_id,
+    held_out (not counted), n_tokens, n_known, train_tokens, base_score (single words), score."""
+    docs = _table(spark, root, "documents").select(
+        "doc_id", "text", (id_remainder(F.col("doc_id"), 7) == 2).alias("held_out"))
+    return backoff_model.score_texts(docs, ~F.col("held_out"))
