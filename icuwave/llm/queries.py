@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from icuwave.llm import (backoff_model, boilerplate_lines, byte_bpe, language_id, licenses,
-                         source_mix, toxicity)
+from icuwave.llm import (backoff_model, boilerplate_lines, byte_bpe, jaccard_join, language_id,
+                         licenses, source_mix, toxicity)
 from icuwave.llm.text import id_remainder
 from icuwave.session import table_path
 
@@ -86,3 +86,10 @@ def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
     docs = _table(spark, root, "documents").select(
         "doc_id", "text", (id_remainder(F.col("doc_id"), 7) == 2).alias("held_out"))
     return backoff_model.score_texts(docs, ~F.col("held_out"))
+
+
+def jaccard_components(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents whose sets of four-word runs have a Jaccard similarity of at least 0.85:
+    doc_id, n_shingles, component_id."""
+    docs = _table(spark, root, "documents").select("doc_id", "text")
+    return jaccard_join.jaccard_components(docs, size=4, percent=85)
