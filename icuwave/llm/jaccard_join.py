@@ -242,3 +242,30 @@ def jaccard_components(docs: DataFrame, text: str = "text", key: str = "doc_id",
             .withColumn("component_id", F.when(F.col("_part").isNull(), F.col(key))
                         .otherwise(F.col("component_id")))
             .drop("_part", "_node"))
+
+
+def keep_one_per_component(docs: DataFrame, text: str = "text", key: str = "doc_id", size: int = 5,
+                           percent: int = 80) -> DataFrame:
+    """The rows of ``docs`` without near copies: of each component only one row with the smallest
+    ``key`` stays.
+
+    Components are those of :func:`jaccard_components`. Rows without words are linked with nothing
+    and all stay; of rows that are equal in all columns one stays, if they have words.
+
+    Only the hashes of rows to drop, or to keep once, are joined to the texts. They are few next to
+    the documents, so the planner can broadcast them, by their size.
+    """
+    hashed = docs.withColumn("_row", F.xxhash64(*docs.columns))
+    groups = stored(jaccard_components(
+        hashed.select(F.col(key).alias("_key"), "_row", F.col(text).alias("_words")), "_words", "_key",
+        size, percent).where("n_shingles > 0").drop("n_shingles"), "text-groups")
+    leaders = groups.groupBy("component_id").agg(
+        F.count("*").alias("_n"), F.min(F.struct(F.col("_key").isNull(), "_key", "_row"))["_row"].alias("_leader"))
+    groups = groups.join(leaders.where("_n > 1").withColumnRenamed("component_id", "_of"),
+                         F.col("component_id").eqNullSafe(F.col("_of")))
+    dropped = stored(groups.where("_row != _leader").select("_row").distinct(), "dropped-rows")
+    repeated = stored(groups.where("_row = _leader").groupBy("_row").count().where("count > 1")
+                      .select("_row"), "repeated-rows")
+    left = hashed.join(dropped, "_row", "left_anti")
+    once = left.join(repeated, "_row", "left_semi").dropDuplicates(["_row"])
+    return left.join(repeated, "_row", "left_anti").union(once).drop("_row")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from icuwave.llm import (backoff_model, boilerplate_lines, byte_bpe, jaccard_join, language_id,
-                         licenses, source_mix, toxicity)
+                         licenses, near_vectors, rp_forest, source_mix, toxicity)
 from icuwave.llm.text import id_remainder
 from icuwave.session import table_path
 
@@ -93,3 +93,18 @@ def jaccard_components(spark: SparkSession, root: str) -> DataFrame:
     doc_id, n_shingles, component_id."""
     docs = _table(spark, root, "documents").select("doc_id", "text")
     return jaccard_join.jaccard_components(docs, size=4, percent=85)
+
+
+def near_vector_components(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of embeddings with equal label and a cosine of at least 0.93: vec_id, n_links,
+    component_id, kept."""
+    vectors = _table(spark, root, "embeddings").select("vec_id", "embedding", "label")
+    return near_vectors.near_vector_components(vectors).select(
+        "vec_id", "n_links", "component_id", "kept")
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """The 20 nearest embeddings by inner product for every twentieth one: query_id, rank, vec_id,
+    score."""
+    vectors = _table(spark, root, "embeddings").select("vec_id", "embedding")
+    return rp_forest.nearest_vectors(vectors, F.col("vec_id") % 20 == 0)
