@@ -23,9 +23,9 @@ _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 # few longer pieces use a heap.
 WIDEST = 128
 # Characters of text that one step works on.
-STEP_CHARS = 1_000_000
+STEP_CHARS = 500_000
 # Distinct pieces whose ids a worker remembers (about 200 bytes each).
-REMEMBERED = 250_000
+REMEMBERED = 150_000
 
 
 class Vocabulary:
@@ -44,14 +44,16 @@ class Vocabulary:
         self.sizes, self.starts = sizes, np.cumsum(sizes) - sizes
         self.bytes = np.frombuffer(b"".join(t for t, _ in by_id), np.uint8)
         self.of_byte = np.array([self.ranks[bytes([b])] for b in range(256)], np.int32)
+        self.forget()
+        self.probes = 0  # the pair table is built when the first text is encoded
 
+    def _build_pairs(self) -> None:
         pairs = {}
-        for token, rank in by_id:
+        for token, rank in self.ranks.items():
             for cut in range(1, len(token)):
                 left, right = self.ranks.get(token[:cut]), self.ranks.get(token[cut:])
                 if left is not None and right is not None:
                     pairs[left << 32 | right] = rank
-        self.forget()
         self._fill(np.fromiter(pairs, np.uint64, len(pairs)),
                    np.fromiter(pairs.values(), np.int32, len(pairs)))
 
@@ -193,6 +195,8 @@ class Vocabulary:
 
         Encoded pieces are remembered, up to ``REMEMBERED`` of them, as most recur.
         """
+        if not self.probes:
+            self._build_pairs()
         if len(self.number) > REMEMBERED:
             self.forget()
         known = len(self.number)
