@@ -6,8 +6,9 @@ integration, then peaks of the integrated energy that dominate a 200 ms refracto
 exceed a fraction of the largest energy within +-2 s.  Each peak is snapped to the largest
 absolute band-passed value nearby.
 
-Every step has finite support, so a beat depends only on samples within ``margin`` of it.  A
-segment is processed in chunks that overlap by that margin and only beats inside a chunk's core
+The filters work on the stored integer samples with exact 64-bit sums, so a flat stretch has no
+energy at all and no rounding depends on where a sum began.  Every step has finite support, so a
+beat depends only on samples within ``margin`` of it.  A segment is processed in chunks that overlap by that margin and only beats inside a chunk's core
 are emitted: the result is the same for any chunk size.  Segments are processed independently.
 """
 
@@ -21,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from icuwave.operators.decode import DECODE_INPUT, _rows, channel_matrix, physical
+from icuwave.operators.decode import DECODE_INPUT, MISSING_MARKER, _rows, channel_matrix
 
 
 @dataclass(frozen=True)
@@ -50,12 +51,15 @@ class DetectorSettings:
                 + w["snap"] + 8)
 
 
-def _moving_mean(x: np.ndarray, half: int) -> np.ndarray:
-    """Centred mean over ``[i - half, i + half]``, edges extended by the nearest sample."""
+# Bits of a derivative that is squared and summed over a window in 64-bit integers.
+DERIVATIVE_BITS = 27
+
+
+def _moving_sum(x: np.ndarray, half: int) -> np.ndarray:
+    """Exact sum over ``[i - half, i + half]``, edges extended by the nearest sample."""
     k = 2 * half + 1
-    p = np.pad(x, half, mode="edge")
-    c = np.concatenate(([0.0], np.cumsum(p)))
-    return (c[k:] - c[:-k]) / k
+    c = np.concatenate(([0], np.cumsum(np.pad(x, half, mode="edge"), dtype=np.int64)))
+    return c[k:] - c[:-k]
 
 
 def window_max(a: np.ndarray, lo: int, hi: int) -> np.ndarray:
@@ -87,10 +91,14 @@ def _detect_piece(x: np.ndarray, fs: float, s: DetectorSettings) -> np.ndarray:
     w = s.widths(fs)
     if len(x) < 3:
         return np.empty(0, dtype=np.int64)
-    band = _moving_mean(x, w["smooth"]) - _moving_mean(x, w["baseline"])
+    short, long = 2 * w["smooth"] + 1, 2 * w["baseline"] + 1
+    # Difference of the two means, times both window lengths.
+    band = long * _moving_sum(x, w["smooth"]) - short * _moving_sum(x, w["baseline"])
     deriv = np.zeros_like(band)
-    deriv[1:-1] = (band[2:] - band[:-2]) / 2.0
-    energy = _moving_mean(deriv * deriv, w["integrate"])
+    deriv[1:-1] = band[2:] - band[:-2]
+    # Samples have up to 17 bits after the baseline is taken off; high sampling rates need a shift.
+    deriv >>= max(0, (short * long).bit_length() + 18 - DERIVATIVE_BITS)
+    energy = _moving_sum(deriv * deriv, w["integrate"]).astype(np.float64)
     r = w["refractory"]
     left = window_max(energy, -r, -1)
     right = window_max(energy, 1, r)
@@ -110,7 +118,11 @@ def _detect_piece(x: np.ndarray, fs: float, s: DetectorSettings) -> np.ndarray:
 
 def detect_qrs(signal: np.ndarray, fs: float, settings: DetectorSettings = DetectorSettings(),
                chunk: int = 1_000_000) -> np.ndarray:
-    """Sample indices of detected beats in ``signal`` (missing samples already 0), in order."""
+    """Sample indices of detected beats in ``signal``, in order.
+
+    ``signal`` holds integer samples less their baseline, missing ones as 0.
+    """
+    signal = np.asarray(signal).astype(np.int64, casting="safe")
     n = len(signal)
     if n == 0 or not fs or fs <= 0:
         return np.empty(0, dtype=np.int64)
@@ -150,8 +162,8 @@ def detect_beats(segments: DataFrame, channel: int = 0,
                     continue
                 m = channel_matrix(r["content"], r["fmt"], r["n_sig"], r["sig_len"])
                 ch = r["channels"][channel]
-                x = np.nan_to_num(physical(m[:, channel], r["fmt"], ch["gain"], ch["baseline"]),
-                                  nan=0.0)
+                digital = m[:, channel].astype(np.int64)
+                x = np.where(digital == MISSING_MARKER[r["fmt"]], 0, digital - ch["baseline"])
                 idx = detect_qrs(x, r["fs"], settings, chunk)
                 cols["batch"].extend([r["batch"]] * len(idx))
                 cols["patient_id"].extend([r["patient_id"]] * len(idx))

@@ -55,7 +55,7 @@ def parse_header_text(text):
             F.when(has_base, base_txt.try_cast("int")).otherwise(zero).alias("baseline"),
             F.when(has_units, units).alias("units"),
             F.when(F.size(f) >= 9,
-                   F.array_join(F.slice(f, 9, 1_000_000), " ")).alias("name"),
+                   F.array_join(F.slice(f, F.lit(9), F.greatest(F.size(f), F.lit(1))), " ")).alias("name"),
             zero.alias("adc_zero"),
             F.try_element_at(f, F.lit(6)).try_cast("int").alias("initial_value"),
             F.try_element_at(f, F.lit(7)).try_cast("int").alias("checksum"),

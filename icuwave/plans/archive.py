@@ -20,7 +20,7 @@ from icuwave.operators import headers as hd
 from icuwave.operators import segments as sg
 from icuwave.operators import timeline as tl
 from icuwave.operators.beats import detect_beats as detect
-from icuwave.session import join_small, spread_small_scan
+from icuwave.session import cut_lineage, spread_small_scan
 from icuwave.sources.archive import (ALL_BATCHES, read_outcomes, read_record_files)
 from icuwave.sources.archive import scan_record_files as scan_files
 
@@ -252,7 +252,7 @@ def join_segment_bytes(data: DataFrame, segments: DataFrame) -> DataFrame:
     """
     meta = segments.select(F.col("dat_path").alias("path"), "batch", "patient_id", "segment",
                            "fs", "n_sig", "sig_len", "fmt", "channels")
-    return join_small(spread_small_scan(data.select("path", "content"), "path"), meta, "path")
+    return spread_small_scan(data.select("path", "content"), "path").join(meta, "path")
 
 
 def decode_inputs(spark: SparkSession, root: str, segments: DataFrame,
@@ -284,7 +284,7 @@ def decode_errors(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _decodable(spark, root, batches=None):
-    c = segment_catalog(spark, root, batches).where(F.col("reason").isNull())
+    c = cut_lineage(segment_catalog(spark, root, batches)).where(F.col("reason").isNull())
     return decode_inputs(spark, root, c, batches)
 
 
@@ -330,7 +330,7 @@ def channel_inventory(spark: SparkSession, root: str) -> DataFrame:
 def segment_timeline(spark: SparkSession, root: str, batches: Iterable[int] | None = None,
                      capped: bool = True) -> DataFrame:
     """Usable segments with their offsets; scoring batches capped at 15 hours when ``capped``."""
-    t = tl.concat_segments(tl.usable_segments(segment_catalog(spark, root, batches)))
+    t = tl.concat_segments(tl.usable_segments(cut_lineage(segment_catalog(spark, root, batches))))
     return tl.cap_observation(t) if capped else t
 
 

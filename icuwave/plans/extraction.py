@@ -36,18 +36,24 @@ TRAINING = tl.TRAINING_BATCHES
 SCORING = tl.SCORING_BATCHES
 
 
-def rate_inputs(spark: SparkSession, root: str, batches: Iterable[int], durable: bool = True):
+def rate_inputs(spark: SparkSession, root: str, batches: Iterable[int], durable: bool = True,
+                capped: bool = True):
     """``(catalog, timeline, runs)`` for the given batches.
 
-    ``timeline``: usable segments with offsets, scoring batches capped.  ``runs``: rate runs on
+    ``timeline``: usable segments with offsets, scoring batches capped unless ``capped`` is false.
+    ``runs``: rate runs on
     each patient's timeline, undefined rates as 0 (``batch, patient_id, segment, pos, n, hr``).
     """
     batches = list(batches)
     catalog = segment_catalog(spark, root, batches)
     if durable:
         catalog = cut_lineage(catalog)
-    timeline = tl.cap_observation(tl.concat_segments(tl.usable_segments(catalog)))
+    timeline = tl.concat_segments(tl.usable_segments(catalog))
+    if capped:
+        timeline = tl.cap_observation(timeline)
     beats = detect_beats(decode_inputs(spark, root, timeline, batches))
+    if durable:  # the runs use the beats in several branches
+        beats = cut_lineage(beats)
     runs = runs_on_timeline(fill_missing_rates(heart_rate_runs(beats, timeline)), timeline)
     if durable:
         runs = cut_lineage(runs)
@@ -251,6 +257,6 @@ def resume_feature_extraction(spark: SparkSession, root: str, out_dir: str | Non
 
 def archive_heart_rate_series(spark: SparkSession, root: str) -> DataFrame:
     """Per-sample heart rate of every usable segment, as runs on the patient timeline:
-    ``batch, patient_id, segment, pos, n, hr`` (scoring batches capped at 15 hours)."""
-    _, _, runs = rate_inputs(spark, root, TRAINING + SCORING + (8, 9))
+    ``batch, patient_id, segment, pos, n, hr``."""
+    _, _, runs = rate_inputs(spark, root, TRAINING + SCORING + (8, 9), capped=False)
     return runs.select("batch", "patient_id", "segment", "pos", "n", "hr")

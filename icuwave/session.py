@@ -1,4 +1,4 @@
-"""Session-level helpers: table paths, the shared work folder and size-checked broadcasts."""
+"""Session-level helpers: table paths, the shared work folder and lineage cuts."""
 
 from __future__ import annotations
 
@@ -7,12 +7,6 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Largest number of rows a small side may have before a join stops broadcasting it.  Rows of the
-# sides broadcast here are narrow (ids, a few numbers), so this bounds the broadcast at tens of MB.
-DEFAULT_BROADCAST_ROWS = 2_000_000
-
 
 def table_path(root: str, name: str) -> str:
     """Location of table ``name`` (one parquet file or folder) under ``root``."""
@@ -53,20 +47,6 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
-               max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Join ``big`` to ``small``, broadcasting ``small`` only when its row count is proven small.
-
-    The count is one cheap job over the (already narrow) small side.  Beyond ``max_rows`` the join
-    is left to the planner, which shuffles both sides on the keys (sort-merge join, with AQE
-    splitting skewed partitions).
-    """
-    n = small.count()
-    if n <= max_rows:
-        return big.join(F.broadcast(small), on, how)
-    return big.join(small, on, how)
-
-
 def spread_small_scan(df: DataFrame, *keys: str) -> DataFrame:
     """Spreads a scan that yields fewer partitions than the cluster has cores.
 

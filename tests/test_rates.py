@@ -36,11 +36,11 @@ def test_window_max_matches_brute_force():
 
 
 def _planted(beats, length):
-    x = np.zeros(length)
+    x = np.zeros(length, np.int64)
     for b in beats:
         for d in range(-3, 4):
             if 0 <= b + d < length:
-                x[b + d] = (200 - 50 * abs(d)) / 200.0
+                x[b + d] = 200 - 50 * abs(d)
     return x
 
 
@@ -53,5 +53,17 @@ def test_planted_beats_found_at_any_chunking(chunk):
     assert got.tolist() == beats.tolist()
 
 
-def test_flat_signal_has_no_beats():
-    assert detect_qrs(np.zeros(5000), 125.0).size == 0
+@pytest.mark.parametrize("level", [0, 74, -2047])
+def test_flat_signal_has_no_beats(level):
+    assert detect_qrs(np.full(5000, level), 125.0).size == 0
+
+
+def test_flat_stretches_do_not_depend_on_chunking():
+    # An invented recording: beats, then a lead that has come off and stays at one level.
+    rng = np.random.default_rng(5)
+    x = np.concatenate([_planted(np.arange(50, 4000, 90), 4050), np.full(9000, 137),
+                        _planted(np.arange(50, 4000, 110), 4050) + rng.integers(-3, 4, 4050)])
+    whole = detect_qrs(x, 125.0).tolist()
+    assert len(whole) > 60
+    for chunk in (97, 1000):
+        assert detect_qrs(x, 125.0, chunk=chunk).tolist() == whole
