@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -21,10 +22,10 @@ PASS = 256
 
 @dataclass
 class ByteConvNet:
-    """Byte embedding, filters of several widths, maximum over the window, softmax."""
+    """Byte embedding, filters of several even widths, maximum over the window, softmax."""
 
     labels: list[str]
-    widths: tuple[int, ...] = (2, 3, 4)
+    widths: tuple[int, ...] = (2, 4)
     filters: int = 16
     size: int = 8
     weights: dict[str, np.ndarray] = field(default_factory=dict)
@@ -52,26 +53,37 @@ class ByteConvNet:
             flat, (n, length - width + 1, width * size), step, writeable=False)
 
     def _forward(self, windows: np.ndarray):
+        """Class probabilities, hidden layer, and the place of each filter's maximum."""
         peaks, places = [], []
         for w in self.widths:
             patches = self._patches(windows, w)
-            n, places_, depth = patches.shape
-            found = (patches.reshape(-1, depth) @ self.weights[f"filter{w}"]).reshape(n, places_, -1)
-            best = found.argmax(1) if self.training else None
-            places.append(best)
-            peaks.append(found.max(1) + self.weights[f"bias{w}"])
-        hidden = np.maximum(np.concatenate(peaks, 1), 0)
+            found = patches @ self.weights[f"filter{w}"]
+            places.append(found.argmax(1))
+            peaks.append(found.max(1))
+        return *self._classify(peaks), places
+
+    def _classify(self, peaks: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        bias = np.concatenate([self.weights[f"bias{w}"] for w in self.widths])
+        hidden = np.maximum(np.concatenate(peaks, 1) + bias, 0)
         logits = hidden @ self.weights["out"] + self.weights["prior"]
         odds = np.exp(logits - logits.max(1, keepdims=True))
-        return odds / odds.sum(1, keepdims=True), hidden, places
+        return odds / odds.sum(1, keepdims=True), hidden
 
-    training = False
+    @cached_property
+    def _pair_tables(self) -> dict[int, list[np.ndarray]]:
+        """What each pair of bytes adds to the filters of a width, by the pair's place in them."""
+        tables = {}
+        for w in self.widths:
+            parts = self.weights[f"filter{w}"].reshape(w, self.size, self.filters)
+            single = [self.weights["bytes"] @ part for part in parts]
+            tables[w] = [(a[:, None] + b).reshape(-1, self.filters)
+                         for a, b in zip(single[0::2], single[1::2])]
+        return tables
 
-    def fit(self, windows: np.ndarray, classes: np.ndarray, steps: int = 900, batch: int = 64,
+    def fit(self, windows: np.ndarray, classes: np.ndarray, steps: int = 600, batch: int = 64,
             rate: float = 0.004) -> "ByteConvNet":
         """Adam on the cross-entropy of random batches of windows."""
         rng = np.random.default_rng(11)
-        self.training = True
         mean = {k: np.zeros_like(v) for k, v in self.weights.items()}
         square = {k: np.zeros_like(v) for k, v in self.weights.items()}
         for step in range(1, steps + 1):
@@ -82,7 +94,7 @@ class ByteConvNet:
                 scale = rate * min(1.0, 2 * (1 - step / (steps + 1)))
                 self.weights[k] -= scale * (mean[k] / (1 - 0.9 ** step)) / (
                     np.sqrt(square[k] / (1 - 0.999 ** step)) + 1e-7)
-        self.training = False
+        self.__dict__.pop("_pair_tables", None)
         return self
 
     def _gradients(self, windows: np.ndarray, classes: np.ndarray) -> dict[str, np.ndarray]:
@@ -106,9 +118,20 @@ class ByteConvNet:
         return grads
 
     def predict(self, windows: np.ndarray) -> np.ndarray:
-        """Class probabilities of each window."""
-        return np.concatenate([self._forward(windows[i:i + PASS])[0]
-                               for i in range(0, len(windows), PASS)])
+        """Class probabilities of each window; filters are summed up from tables of byte pairs."""
+        odds = []
+        for at in range(0, len(windows), PASS):
+            some = windows[at:at + PASS].astype(np.int64)
+            pairs = some[:, :-1] * 256 + some[:, 1:]
+            peaks = []
+            for w, tables in self._pair_tables.items():
+                last = WINDOW - w + 1
+                found = tables[0].take(pairs[:, :last], 0)
+                for k, table in enumerate(tables[1:], 1):
+                    found += table.take(pairs[:, 2 * k:2 * k + last], 0)
+                peaks.append(found.max(1))
+            odds.append(self._classify(peaks)[0])
+        return np.concatenate(odds)
 
     def predict_texts(self, texts: list[bytes]) -> np.ndarray:
         """Class probabilities of whole texts: the windows' mean, weighted by their letters."""
