@@ -7,23 +7,25 @@ from pyspark.sql import functions as F
 
 from icuwave.llm.shared import stored
 
-_BLOCK_TAGS = ("p|div|br|li|ul|ol|tr|table|h[1-6]|nav|footer|header|article|section|title|head|"
-               "body|html|blockquote|pre|form|option|dd|dt|aside|main")
+# Tags that stand within a line of text.
+_INLINE_TAGS = ("a|abbr|b|bdi|bdo|cite|code|em|font|i|img|kbd|label|mark|q|s|samp|small|span|strong|"
+                "sub|sup|time|u|var|wbr")
 
 
 def html_text(html: Column) -> Column:
     """Visible text of a page, with one line per block element.
 
-    Scripts, styles and comments go, block tags become line breaks, other tags vanish, and the
-    most frequent character references are resolved.
+    Tags within a line vanish; scripts, styles, comments and all other tags become line breaks, and
+    the most frequent character references are resolved.
     """
-    text = F.regexp_replace(html, r"(?is)<(script|style)\b.*?</\1\s*>|<!--.*?-->", "\n")
-    text = F.regexp_replace(text, rf"(?i)</?(?:{_BLOCK_TAGS})\b[^>]*>", "\n")
-    text = F.regexp_replace(text, r"<[^>]*>", "")
+    text = F.regexp_replace(html, rf"</?(?i:{_INLINE_TAGS})(?:\s[^>]*)?>", "")
+    text = F.regexp_replace(
+        text, r"<(?:((?i:script|style))\b[^>]*>(?s:.*?)</(?i:\1)\s*>|!--(?s:.*?)-->|[^>]*>)\s*", "\n")
+    text = F.regexp_replace(text, r"\n\s+", "\n")
     for name, char in (("&nbsp;", " "), ("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'),
                        ("&amp;", "&")):
         text = F.replace(text, F.lit(name), F.lit(char))
-    return F.trim(F.regexp_replace(text, r"[ \t]*[\r\n]\s*", "\n"), F.lit(" \n"))
+    return F.trim(text, F.lit(" \n"))
 
 
 def url_host(url: Column) -> Column:

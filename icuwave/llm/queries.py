@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from icuwave.llm import (backoff_model, boilerplate_lines, byte_bpe, jaccard_join, language_id,
                          licenses, near_vectors, rp_forest, source_mix, toxicity)
 from icuwave.llm.text import id_remainder
+from icuwave.llm.shared import stored
 from icuwave.session import table_path
 
 # Split pattern of the byte-level rank files.
@@ -27,7 +28,8 @@ def page_lines(spark: SparkSession, root: str) -> DataFrame:
     pages = _table(spark, root, "pages").select(
         "page_id", boilerplate_lines.url_host(F.col("url")).alias("host"),
         boilerplate_lines.html_text(F.col("html")).alias("text"))
-    return boilerplate_lines.drop_boilerplate_lines(pages)
+    # The text is used twice, to count lines and to drop them.
+    return boilerplate_lines.drop_boilerplate_lines(stored(pages, "page-text"))
 
 
 def mixed_sources(spark: SparkSession, root: str) -> DataFrame:
