@@ -92,7 +92,7 @@ def _lifted(vectors: np.ndarray, longest: float) -> np.ndarray:
 
 def nearest_vectors(vectors: DataFrame, queries: Column, key: str = "vec_id",
                     vector: str = "embedding", k: int = 20, trees: int = 4,
-                    visited: float = 0.3, sample_rows: int = 8192, leaf_rows: int = 48) -> DataFrame:
+                    visited: float = 0.3, sample_rows: int = 16384, leaf_rows: int = 48) -> DataFrame:
     """The ``k`` rows with the largest inner product for each row where ``queries`` holds.
 
     The result has ``query_id``, ``rank`` (int, from 1), ``key`` and ``score`` (double: the inner
@@ -136,6 +136,7 @@ def nearest_vectors(vectors: DataFrame, queries: Column, key: str = "vec_id",
     rng = np.random.default_rng(29)
     forest = [ProjectionTree.fit(inside, depth, rng) for _ in range(trees)]
     visits = max(1, round(visited * trees * 2**depth)) if depth else 1
+    enough = k + k // 2
     tasks = min(trees << depth, max(1, -(-total * trees // TASK_ROWS)))
     per_task = -(-(trees << depth) // tasks)
     shipped = spark.sparkContext.broadcast(
@@ -154,10 +155,10 @@ def nearest_vectors(vectors: DataFrame, queries: Column, key: str = "vec_id",
         for batch in batches:
             exact = matrix(batch["_vector"])
             directed = exact / np.linalg.norm(exact, axis=1, keepdims=True)
-            # Rows below the 2k-th best of the sample are not among the k best in the leaves visited.
+            # A row below the sample's 3k/2-th best is not among the k best, as most of those are found.
             scores = exact @ seen.T
             scores[batch["_node"].to_numpy()[:, None] == known] = -np.inf
-            floor = (np.partition(scores, -2 * k, 1)[:, -2 * k] if len(known) > 2 * k
+            floor = (np.partition(scores, -enough, 1)[:, -enough] if len(known) > enough
                      else np.full(len(batch), -np.inf))
             for node, vector_, unit, bound in zip(batch["_node"], batch["_vector"], directed, floor):
                 leaves = np.sort([(t << depth) + leaf for t, leaf in
