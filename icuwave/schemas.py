@@ -27,6 +27,19 @@ REPORT = T.StructType(
     + [T.StructField(h, T.DoubleType()) for h in HOUR_COLUMNS]
     + [T.StructField("services", T.StringType())])
 
+BEAT_ANNOTATIONS = T.StructType([
+    T.StructField("annotation_id", T.LongType()),
+    T.StructField("path", T.StringType()),
+    T.StructField("sample", T.LongType()),
+])
+
+RATE_TRENDS = T.StructType([
+    T.StructField("stay_id", T.LongType()),
+    T.StructField("batch", T.IntegerType()),
+    T.StructField("expire_flag", T.IntegerType()),
+    T.StructField("rates", T.ArrayType(T.FloatType())),
+])
+
 FEATURE_NAMES = ["min", "max", "mean", "median", "mode", "std", "kurtosis"]
 
 # Headerless training feature files: seven statistics, label, patient id (batch is the folder).

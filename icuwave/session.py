@@ -6,7 +6,10 @@ import os
 import tempfile
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
 
 def table_path(root: str, name: str) -> str:
     """Location of table ``name`` (one parquet file or folder) under ``root``."""
@@ -47,6 +50,19 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def read_if_written(spark: SparkSession, path: str, schema: T.StructType, **options: str) -> DataFrame:
+    """Rows of the parquet files at ``path``, none if nothing was written there yet.
+
+    Other errors surface.
+    """
+    try:
+        return spark.read.schema(schema).options(**options).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 def spread_small_scan(df: DataFrame, *keys: str) -> DataFrame:
     """Spreads a scan that yields fewer partitions than the cluster has cores.
 
