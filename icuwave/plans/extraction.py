@@ -28,7 +28,7 @@ from icuwave.operators.rates import fill_missing_rates, heart_rate_runs, runs_on
 from icuwave.functions.expressions import is_segment_file
 from icuwave.plans.archive import (catalog_from_files, decode_inputs, join_segment_bytes,
                                    segment_catalog)
-from icuwave.session import cut_lineage, new_work_dir
+from icuwave.session import cut_lineage, new_work_dir, read_if_written
 from icuwave.sources import feature_files as ff
 from icuwave.sources.archive import read_outcomes, read_record_files
 
@@ -154,10 +154,7 @@ PROGRESS_SCHEMA = T.StructType([T.StructField("cohort", T.StringType()),
 
 
 def _completed(spark: SparkSession, out: str) -> set[tuple[str, int]]:
-    try:
-        rows = spark.read.schema(PROGRESS_SCHEMA).parquet(f"{out}/progress").collect()
-    except Exception:
-        return set()
+    rows = read_if_written(spark, f"{out}/progress", PROGRESS_SCHEMA).collect()
     return {(r.cohort, r.batch) for r in rows}
 
 

@@ -5,9 +5,10 @@ example ``spark.readStream.schema(RECORD_FILES).parquet(landing)``), arriving in
 
 * :func:`ingest_record_files` keeps a keyed table of parsed keys and quarantines keys that do not
   fit the layout.
-* :func:`pair_archive_stream` pairs header and data files with a stateful operator keyed by
-  (folder, segment): a half waits in state until its partner arrives or 30 days of event time
-  pass (watermark on ``modified``).
+* :func:`pair_archive_stream` joins the streams of header and data files on folder and segment; a
+  file waits in the join's state until 30 days of event time have passed.
+* :func:`track_segment_files` logs arrivals, from which :func:`unpaired_files` lists the files that
+  wait for a partner or have waited too long.
 * :func:`track_archive_inventory` and :func:`score_hours_stream` land each micro-batch's files and
   recompute only the patients those files touch, from everything landed so far, so that a late
   earlier segment still shifts later offsets exactly as the batch jobs would.
@@ -18,14 +19,12 @@ replace their own output and restarts never duplicate rows.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from datetime import timedelta
 
-import pandas as pd
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from icuwave import schemas
 from icuwave.functions.expressions import key_batch, key_patient, is_segment_file
@@ -35,7 +34,9 @@ from icuwave.operators import timeline as tl
 from icuwave.plans import extraction as ex
 from icuwave.streaming.epochs import EpochTable, run_stream
 
-PAIR_WAIT_DAYS = 30
+# How long a file waits for its partner, and how far uploads may arrive out of order.
+MAX_WAIT = timedelta(days=30)
+UPLOAD_DISORDER = "1 day"
 
 INGESTED = T.StructType([
     T.StructField("path", T.StringType()), T.StructField("batch", T.IntegerType()),
@@ -78,49 +79,27 @@ PAIR_OUT = T.StructType([
     T.StructField("segment", T.StringType()), T.StructField("hea_length", T.LongType()),
     T.StructField("dat_length", T.LongType()),
 ])
-PAIR_STATE = T.StructType([
-    T.StructField("ext", T.StringType()), T.StructField("length", T.LongType()),
-    T.StructField("modified_ms", T.LongType()), T.StructField("batch", T.IntegerType()),
-    T.StructField("patient_id", T.IntegerType()),
-])
 
 
-def _pair_halves(key, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """State: the half seen so far.  Emits the pair when the other half arrives; a half that
-    waited past its timeout is dropped (it is an orphan)."""
-    if state.hasTimedOut:
-        state.remove()
-        return
-    held = state.get if state.exists else None
-    rows = pd.concat(list(frames), ignore_index=True).sort_values("modified_ms")
-    out = []
-    for r in rows.itertuples(index=False):
-        if held is None:
-            held = (r.ext, int(r.length), int(r.modified_ms), int(r.batch), int(r.patient_id))
-        elif held[0] != r.ext:
-            hea, dat = (held[1], int(r.length)) if held[0] == "hea" else (int(r.length), held[1])
-            out.append((held[3], held[4], key[1], hea, dat))
-            held = ("paired", 0, 0, held[3], held[4])
-    if held is not None and held[0] != "paired":
-        state.update(held)
-        state.setTimeoutTimestamp(held[2] + PAIR_WAIT_DAYS * 86_400_000)
-    elif held is not None:
-        state.remove()
-    if out:
-        yield pd.DataFrame(out, columns=[f.name for f in PAIR_OUT.fields])
-
-
-def pair_archive_stream(stream: DataFrame) -> DataFrame:
-    """Streaming pairs ``batch, patient_id, segment, hea_length, dat_length``, each emitted once
-    when its second file arrives."""
+def pair_archive_stream(stream: DataFrame, max_wait: timedelta = MAX_WAIT) -> DataFrame:
+    """Streaming pairs ``batch, patient_id, segment, hea_length, dat_length``, each emitted when its
+    second file arrives, at most ``max_wait`` after the first."""
     files = (sg.segment_files(stream.select("path", "length", "modified"))
              .where(F.col("patient_id").isNotNull())
-             .withColumn("uploaded", F.col("modified").cast("timestamp"))
-             .withColumn("modified_ms", F.unix_millis(F.col("uploaded")))
-             .withWatermark("uploaded", f"{PAIR_WAIT_DAYS} days"))
-    return (files.groupBy("dir", "segment")
-            .applyInPandasWithState(_pair_halves, PAIR_OUT, PAIR_STATE, "append",
-                                    GroupStateTimeout.EventTimeTimeout))
+             .withColumn("uploaded", F.col("modified").cast("timestamp")))
+
+    def half(ext: str) -> DataFrame:
+        return (files.where(F.col("ext") == ext)
+                .select(*[F.col(c).alias(f"{ext}_{c}") for c in
+                          ("dir", "batch", "patient_id", "segment", "length", "uploaded")])
+                .withWatermark(f"{ext}_uploaded", UPLOAD_DISORDER))
+
+    hea, dat = F.col("hea_uploaded"), F.col("dat_uploaded")
+    return (half("hea").join(half("dat"), (F.col("hea_dir") == F.col("dat_dir"))
+                             & (F.col("hea_segment") == F.col("dat_segment"))
+                             & (hea >= dat - F.lit(max_wait)) & (hea <= dat + F.lit(max_wait)))
+            .select(F.col("hea_batch").alias("batch"), F.col("hea_patient_id").alias("patient_id"),
+                    F.col("hea_segment").alias("segment"), "hea_length", "dat_length"))
 
 
 def pair_archive_files(stream: DataFrame, out: str, checkpoint: str, available_now: bool = True):
@@ -131,7 +110,50 @@ def pair_archive_files(stream: DataFrame, out: str, checkpoint: str, available_n
 
 
 def archive_pairs(spark, out: str) -> DataFrame:
-    return EpochTable(f"{out}/pairs", PAIR_OUT).read(spark).drop("epoch")
+    """The pairs found so far; a file that was uploaded again replaces its earlier pair."""
+    return EpochTable(f"{out}/pairs", PAIR_OUT).latest(spark, ["patient_id", "segment"])
+
+
+ARRIVALS = T.StructType([
+    T.StructField("path", T.StringType()), T.StructField("dir", T.StringType()),
+    T.StructField("patient_id", T.IntegerType()), T.StructField("segment", T.StringType()),
+    T.StructField("ext", T.StringType()), T.StructField("modified", T.TimestampNTZType()),
+])
+CLOCK = T.StructType([T.StructField("modified", T.TimestampNTZType())])
+
+
+def track_segment_files(stream: DataFrame, out: str, checkpoint: str, available_now: bool = True):
+    """Logs the keys of arriving segment files in ``out/arrivals`` and each micro-batch's latest
+    upload time, of any file, in ``out/clock``."""
+    arrivals = EpochTable(f"{out}/arrivals", ARRIVALS)
+    clock = EpochTable(f"{out}/clock", CLOCK)
+
+    def handle(df: DataFrame, epoch: int) -> None:
+        arrivals.write(sg.segment_files(df), epoch)
+        clock.write(df.agg(F.max("modified").alias("modified")), epoch)
+
+    return run_stream(stream.select("path", "modified"), handle, checkpoint, available_now)
+
+
+def unpaired_files(spark, out: str, max_wait: timedelta = MAX_WAIT) -> DataFrame:
+    """Logged segment files without a partner that was uploaded within ``max_wait`` of them:
+    ``path, patient_id, segment, missing, modified, expired``.
+
+    ``expired`` tells files that have waited longer than ``max_wait`` from those that still wait.
+    """
+    now = EpochTable(f"{out}/clock", CLOCK).read(spark).agg(F.max("modified")).first()[0]
+    files = EpochTable(f"{out}/arrivals", ARRIVALS).latest(spark, ["path"])
+    halves = files.groupBy("dir", "segment").agg(
+        F.max(F.when(F.col("ext") == "hea", F.col("modified"))).alias("hea"),
+        F.max(F.when(F.col("ext") == "dat", F.col("modified"))).alias("dat"),
+        F.collect_list(F.struct("path", "patient_id", "ext", "modified")).alias("files"))
+    wait = F.lit(max_wait)
+    paired = (F.col("hea") <= F.col("dat") + wait) & (F.col("dat") <= F.col("hea") + wait)
+    return (halves.where(~F.coalesce(paired, F.lit(False)))
+            .select("segment", F.explode("files").alias("file")).select("segment", "file.*")
+            .select("path", "patient_id", "segment",
+                    F.when(F.col("ext") == "hea", "dat").otherwise("hea").alias("missing"), "modified",
+                    (F.lit(now).cast("timestamp_ntz") > F.col("modified") + wait).alias("expired")))
 
 
 LANDED = T.StructType(schemas.RECORD_FILES.fields + [T.StructField("batch", T.IntegerType()),

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from icuwave.session import read_if_written
+
 EPOCH = "epoch"
 
 
@@ -35,11 +37,7 @@ class EpochTable:
     def read(self, spark: SparkSession, before: int | None = None) -> DataFrame:
         """All rows, with their ``epoch``; with ``before`` only epochs lower than it."""
         schema = T.StructType(self.schema.fields + [T.StructField(EPOCH, T.LongType())])
-        try:
-            df = spark.read.schema(schema).option("basePath", self.path).parquet(
-                f"{self.path}/{EPOCH}=*")
-        except Exception:
-            return spark.createDataFrame([], schema)
+        df = read_if_written(spark, f"{self.path}/{EPOCH}=*", schema, basePath=self.path)
         return df if before is None else df.where(F.col(EPOCH) < before)
 
     def latest(self, spark: SparkSession, keys: Sequence[str]) -> DataFrame:
