@@ -83,11 +83,11 @@ def scan_licenses(docs: DataFrame, licenses: DataFrame, text: str = "text") -> D
              .groupBy("digest").agg(F.min("license_id").alias("license_id")))
     others = [c for c in docs.columns if c not in (text, "line", "license_id", "digest")]
     units = (docs.select(*others, canonical(F.col(text)).alias("_text"))
-             .where(F.length("_text") > 0)
-             .withColumn("_lines", F.split("_text", "\n"))
+              .withColumn("_lines", F.split("_text", "\n"))
              .withColumn("_units", F.when(F.size("_lines") == 1, F.col("_lines"))
                          .otherwise(F.concat(F.array("_text"), "_lines")))
-             .select(*others, F.posexplode("_units").alias("line", "_unit")))
+             # A plain explode would filter on the units first, and so derive each text's units twice.
+            .select(*others, F.posexplode_outer("_units").alias("line", "_unit")))
     return (units.withColumn("line", F.when(F.col("line") > 0, F.col("line")))
             .withColumn("digest", _digest(F.col("_unit")))
             .join(F.broadcast(known), "digest")
