@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import re
+from hashlib import sha256
 from importlib import resources
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,24 +37,36 @@ NOTICES = [
      for terms in ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND")
      for version in ("2.0", "3.0", "4.0")]
 
-_COPYRIGHT_LINE = (r"(?m)^[^\p{L}\p{N}\n©]*(?:(?:copyright|\(c\)|©)[ \t]*(?:\(c\)|©|\d{4}|[<\[{]|by\b)"
-                   r"|all rights reserved)[^\n]*$")
+_COPYRIGHT_LINE = re.compile(r"(?:[^\w©]|_)*(?:(?:copyright|\(c\)|©)[ \t]*(?:\(c\)|©|\d{4}|[<\[{]|by\b)"
+                             r"|all rights reserved)")
+_WORD = re.compile(r"[^\W_]+")
 
 
-def canonical(text: Column) -> Column:
-    """Text in lower case and canonical spelling, without copyright lines and punctuation.
+def canonical_lines(text: str) -> list[str]:
+    """Non-blank lines in lower case and canonical spelling, without copyright lines and punctuation.
 
-    Words are separated by one blank; line breaks stay as single line feeds.
+    Words are separated by one blank.
     """
-    text = F.regexp_replace(F.lower(text), _COPYRIGHT_LINE, "")
-    for found, plain in SPELLINGS:
-        text = F.replace(text, F.lit(found), F.lit(plain))
-    text = F.regexp_replace(text, r"[^\p{L}\p{N}\n]+", " ")
-    return F.trim(F.regexp_replace(text, r" ?\n[ \n]*", "\n"), F.lit(" \n"))
+    plain = "\n".join(line for line in text.lower().split("\n") if not _COPYRIGHT_LINE.match(line))
+    for found, usual in SPELLINGS:
+        plain = plain.replace(found, usual)
+    lines = (" ".join(_WORD.findall(line)) for line in plain.split("\n"))
+    return [line for line in lines if line]
 
 
-def _digest(text: Column) -> Column:
-    return F.sha2(F.translate(text, "\n", " "), 256)
+def text_digests(text: str) -> list[str]:
+    """SHA-256 of the whole canonical text, then of each of its lines if it has several."""
+    lines = canonical_lines(text)
+    units = [" ".join(lines), *lines] if len(lines) > 1 else lines
+    return [sha256(unit.encode("utf-8", "surrogatepass")).hexdigest() for unit in units]
+
+
+def _digests(text: str) -> Column:
+    @F.arrow_udf("array<string>")
+    def digests(texts: pa.Array) -> pa.Array:
+        return pa.array([text_digests(value.as_py() or "") for value in texts], pa.list_(pa.string()))
+
+    return digests(F.col(text))
 
 
 def known_licenses(spark: SparkSession) -> DataFrame:
@@ -79,16 +94,11 @@ def scan_licenses(docs: DataFrame, licenses: DataFrame, text: str = "text") -> D
     The digest table has one row per known licence. It is the small side of a hash join whose
     large side streams through without a shuffle.
     """
-    known = (licenses.select("license_id", _digest(canonical(F.col("license_text"))).alias("digest"))
+    known = (licenses.select("license_id", F.get(_digests("license_text"), F.lit(0)).alias("digest"))
              .groupBy("digest").agg(F.min("license_id").alias("license_id")))
     others = [c for c in docs.columns if c not in (text, "line", "license_id", "digest")]
-    units = (docs.select(*others, canonical(F.col(text)).alias("_text"))
-              .withColumn("_lines", F.split("_text", "\n"))
-             .withColumn("_units", F.when(F.size("_lines") == 1, F.col("_lines"))
-                         .otherwise(F.concat(F.array("_text"), "_lines")))
-             # A plain explode would filter on the units first, and so derive each text's units twice.
-            .select(*others, F.posexplode_outer("_units").alias("line", "_unit")))
-    return (units.withColumn("line", F.when(F.col("line") > 0, F.col("line")))
-            .withColumn("digest", _digest(F.col("_unit")))
-            .join(F.broadcast(known), "digest")
-            .select(*others, "line", "license_id", "digest"))
+    # A plain explode would filter on the digests first, and so derive them twice.
+    units = (docs.select(*others, _digests(text).alias("_digests"))
+             .select(*others, F.posexplode_outer("_digests").alias("line", "digest")))
+    return (units.join(F.broadcast(known), "digest")
+            .select(*others, F.when(F.col("line") > 0, F.col("line")).alias("line"), "license_id", "digest"))
