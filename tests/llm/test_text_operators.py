@@ -154,6 +154,20 @@ def test_whole_licenses_and_notices_are_found(spark):
     assert sorted((r.id, r.line, r.license_id) for r in got.collect()) == [(1, None, "MIT"), (2, 2, "MIT")]
 
 
+def test_license_scan_of_odd_rows(spark):
+    known = licenses.known_licenses(spark).union(spark.createDataFrame([("Blank", "--")], "a string, b string"))
+    notice = "Released under the MIT License."
+    long = "\n".join(["some words, and more"] * 50_000 + [notice])
+    rows = [(1, notice, "x"), (1, notice, "x"), (None, f"(c) 2031 An Invented Name\n\n{notice}\r\n", None),
+            (2, long, "x"), (3, "-- !\n", "x")]
+    docs = spark.createDataFrame(rows, "id int, text string, line string")
+    got = licenses.scan_licenses(docs, known)
+    assert got.columns == ["id", "line", "license_id", "digest"]
+    assert sorted((r.id or 0, r.line, r.license_id) for r in got.collect()) == [
+        (0, None, "MIT"), (1, None, "MIT"), (1, None, "MIT"), (2, 50_001, "MIT")]
+    assert licenses.scan_licenses(docs.where("false"), known).isEmpty()
+
+
 def test_language_is_learnt_and_empty_texts_have_none(spark):
     rng = np.random.default_rng(2)
     parts = {"aa": ["ko", "ra", "mi", "tu"], "bb": ["schl", "ung", "ein", "ber"]}
