@@ -29,8 +29,11 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops lines that a source repeats on over a twentieth of its documents."""
-    cleaned = boilerplate_lines.drop_boilerplate_lines(docs, host="source")
+    """Drops lines that a source repeats in over a twentieth of its different documents.
+
+    A document of such lines only keeps them, as it may be one of several near copies, of which the
+    next stage leaves one."""
+    cleaned = boilerplate_lines.drop_boilerplate_lines(docs, host="source", keep_emptied=True)
     return cleaned.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(
         *docs.columns)
 

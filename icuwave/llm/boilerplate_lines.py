@@ -39,17 +39,20 @@ def _line_key(line: Column) -> Column:
 
 
 def drop_boilerplate_lines(pages: DataFrame, text: str = "text", host: str = "host",
-                           max_ratio: float = 0.05, min_pages: int = 3) -> DataFrame:
-    """Drops from ``text`` every line found on more than ``max_ratio`` of its host's pages.
+                           max_ratio: float = 0.05, min_pages: int = 3,
+                           keep_emptied: bool = False) -> DataFrame:
+    """Drops from ``text`` every line found on more than ``max_ratio`` of its host's different pages.
 
-    A line counts once per page, compared without surrounding blanks. It is boilerplate if at
-    least ``min_pages`` pages of the host hold it and their share of the host's pages exceeds
-    ``max_ratio``. The result has the input's rows and columns, and ``lines_dropped`` (long).
+    A line counts once per page, compared without surrounding blanks, and pages with equal lines
+    count as one, so copies of a page do not make its content boilerplate. A line is boilerplate if
+    at least ``min_pages`` different pages of the host hold it and their share of the host's
+    different pages exceeds ``max_ratio``. The result has the input's rows and columns, and
+    ``lines_dropped`` (long).
 
-    Defined results: a null text stays null; a page whose lines all go has an empty text; blank
-    lines are kept; pages with a null host belong to no site and stay as they are; repeated rows
-    count as pages of their own; an empty table gives an empty table. A column already called
-    ``lines_dropped`` is replaced.
+    Defined results: a null text stays null; a page whose lines all go has an empty text, or with
+    ``keep_emptied`` its whole text; blank lines are kept; pages with a null host belong to no site
+    and stay as they are; repeated rows stay; an empty table gives an empty table. A column already
+    called ``lines_dropped`` is replaced.
 
     Line counts are summed before the shuffle, so a line on a third of all pages is one row per
     task. A host has at most (lines per page / ``max_ratio``) boilerplate lines, which bounds the
@@ -60,12 +63,17 @@ def drop_boilerplate_lines(pages: DataFrame, text: str = "text", host: str = "ho
     # A trimmed blank line has no content to compare.
     per_page = known.select(
         F.col(host).alias("_site"),
-        F.explode(F.array_distinct(F.transform(F.filter(lines, lambda x: F.trim(x) != ""),
-                                               _line_key))).alias("_line"))
-    counts = (per_page.groupBy("_site", "_line").agg(F.count("*").alias("_with"))
-              .where(F.col("_with") >= min_pages))
-    totals = known.groupBy(F.col(host).alias("_site")).agg(F.count("*").alias("_pages"))
-    boilerplate = (counts.join(totals, "_site")
+        F.transform(F.filter(lines, lambda x: F.trim(x) != ""), _line_key).alias("_lines"))
+    different = (per_page.groupBy("_site", F.xxhash64("_lines").alias("_page"))
+                 .agg(F.first("_lines").alias("_lines")))
+    # The null line stands for the page itself, so its count is the number of pages.
+    marks = F.concat(F.coalesce(F.array_distinct("_lines"), F.array().cast("array<bigint>")),
+                     F.array(F.lit(None).cast("long")))
+    counts = stored(different.select("_site", F.explode(marks).alias("_line"))
+                    .groupBy("_site", "_line").agg(F.count("*").alias("_with"))
+                    .where((F.col("_with") >= min_pages) | F.col("_line").isNull()), "line-counts")
+    totals = counts.where(F.col("_line").isNull()).select("_site", F.col("_with").alias("_pages"))
+    boilerplate = (counts.where(F.col("_line").isNotNull()).join(totals, "_site")
                    .where(F.col("_with") > max_ratio * F.col("_pages"))
                    .groupBy("_site").agg(F.collect_set("_line").alias("_boilerplate")))
     boilerplate = stored(boilerplate, "boilerplate")
@@ -75,6 +83,8 @@ def drop_boilerplate_lines(pages: DataFrame, text: str = "text", host: str = "ho
                     | ~F.array_contains(F.col("_boilerplate"), _line_key(x)))
     marked = joined.withColumn("_kept", F.when(F.col("_boilerplate").isNotNull(), kept))
     changed = F.size("_kept") < F.size(lines)
+    if keep_emptied:
+        changed &= F.exists("_kept", lambda x: F.trim(x) != "")
     return (marked
             .withColumn("lines_dropped", F.when(changed, F.size(lines) - F.size("_kept"))
                         .otherwise(0).cast("long"))

@@ -124,6 +124,17 @@ def test_boilerplate_lines_go_and_others_stay(spark):
     assert got[90] == ("Menu\nonly here", 0) and got[91] == ("Menu", 0) and got[92] == (None, 0)
 
 
+def test_copies_of_a_page_keep_their_lines(spark):
+    rows = [(i, "a.example", f"Menu\nstory {i}") for i in range(20)]
+    rows += [(i, "a.example", "Menu\nfirst line\nsecond line") for i in range(20, 40)] + [(40, "a.example", "Menu\n")]
+    df = spark.createDataFrame(rows, "id int, host string, text string")
+    got = {r.id: r.text for r in boilerplate_lines.drop_boilerplate_lines(df).collect()}
+    assert got[7] == "story 7" and got[20] == got[39] == "first line\nsecond line" and got[40] == ""
+    kept = {r.id: (r.text, r.lines_dropped)
+            for r in boilerplate_lines.drop_boilerplate_lines(df, keep_emptied=True).collect()}
+    assert kept[40] == ("Menu\n", 0) and kept[39] == ("first line\nsecond line", 1)
+
+
 def test_html_text_has_one_line_per_block(spark):
     page = "<html><head><STYLE>p{}</style></head><body><!-- a --><p>One <b>bold</b> &amp; x</p>\n<div>Two<br>3</div></body>"
     row = spark.range(1).select(boilerplate_lines.html_text(F.lit(page)).alias("t"),
