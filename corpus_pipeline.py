@@ -50,10 +50,25 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return mixed.orderBy("mix_position").drop("mix_position")
 
 
+def in_stored_order(docs: DataFrame) -> DataFrame:
+    """Sorts ``docs``, read from files, by file name and row, and adds that order as ``position``.
+
+    Spark itself reads files by size. Part numbers have five digits or more, so longer names follow.
+    """
+    placed = docs.select("*", F.col("_metadata.file_name").alias("_file"),
+                         F.col("_metadata.row_index").alias("_at"))
+    names = sorted((r[0] for r in placed.select("_file").distinct().collect()), key=lambda n: (len(n), n))
+    files = docs.sparkSession.createDataFrame(list(enumerate(names)), "_number long, _file string")
+    return (placed.join(F.broadcast(files), "_file")
+            .withColumn("position", F.shiftleft("_number", 40) + F.col("_at"))
+            .drop("_file", "_at", "_number").orderBy("position"))
+
+
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Byte-level BPE token ids of every document, in place of its text."""
+    """Byte-level BPE token ids of every document, in place of its text, in the order in which the
+    documents are stored; ``position`` (long) increases in that order."""
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    encoded = byte_bpe.encode_column(docs, ranks, BYTE_BPE_SPLIT)
+    encoded = byte_bpe.encode_column(in_stored_order(docs), ranks, BYTE_BPE_SPLIT)
     return encoded.drop("text", "n_chars").withColumn("n_tokens", F.size("token_ids"))
 
 

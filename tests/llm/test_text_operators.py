@@ -10,6 +10,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from icuwave.llm import (backoff_model, boilerplate_lines, byte_bpe, jaccard_join, language_id,
                          licenses, source_mix, toxicity)
 from icuwave.llm.queries import BYTE_BPE_SPLIT
@@ -75,6 +76,15 @@ def test_one_document_of_each_group_stays(docs):
     assert kept.where(F.trim(F.coalesce("text", F.lit("")), F.lit(" \n")) == "").count() == 3
 
 
+def test_stored_order_does_not_depend_on_file_sizes(spark, scratch):
+    ordered = spark.range(0, 4000, 1, 4).select("id", F.expr("repeat(uuid(), int(1 + id / 1000))").alias("text"))
+    ordered.write.parquet(f"{scratch}/docs")
+    back = spark.read.parquet(f"{scratch}/docs")
+    corpus_pipeline.in_stored_order(back).write.parquet(f"{scratch}/again")
+    again = spark.read.parquet(f"{scratch}/again").orderBy("position")
+    assert [r.id for r in again.select("id").collect()] == list(range(4000))
+
+
 def test_language_model_matches_direct_count(docs):
     rows = docs.where("doc_id is not null").collect()
     learn = {r.doc_id: r.doc_id % 2 == 0 for r in rows}
