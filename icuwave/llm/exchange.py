@@ -21,7 +21,7 @@ BLOCK_CHARS = 6_000_000
 
 def pack(values: np.ndarray) -> bytes:
     """Unsigned integers as planes of bytes, which the shuffle compresses well."""
-    return np.ascontiguousarray(values.view(np.uint8).reshape(len(values), -1).T).tobytes()
+    return np.ascontiguousarray(values.view(np.uint8).reshape(len(values), values.itemsize).T).tobytes()
 
 
 def unpack(data: bytes, kind: type) -> np.ndarray:

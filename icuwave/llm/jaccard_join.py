@@ -183,34 +183,17 @@ def _join_group(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
     return pd.DataFrame({"_node": nodes[tied], "_to": nodes[top[tied]]})
 
 
-def jaccard_components(docs: DataFrame, text: str = "text", key: str = "doc_id", size: int = 5,
-                       percent: int = 80) -> DataFrame:
-    """Groups texts whose sets of word n-grams have a Jaccard similarity of ``percent`` / 100.
-
-    Words are runs without white space, with A-Z in lower case; a text's set holds its distinct runs
-    of ``size`` words, or all its words as one run if it has fewer. Two texts link when 100 *
-    intersection >= ``percent`` * union. The result has the columns of ``docs`` without ``text``,
-    ``n_shingles`` (long) and ``component_id``: the smallest ``key`` that links lead to, its own
-    included. The join is exact up to collisions of 64-bit hashes.
-
-    Defined results: null and blank texts have an empty set and are linked with nothing; equal texts
-    form one component; repeated rows stay; rows with a null key take part, and a component of such
-    rows only has a null id; an empty table gives an empty table. Columns already called
-    ``n_shingles`` or ``component_id`` are replaced.
-
-    Equal sets are joined once. The other sets are first gathered by the rare shingles in their
-    prefixes, which unrelated texts do not share however many common passages they hold. Groups of
-    more than ``CHUNK`` distinct sets are joined chunk by chunk in separate tasks.
-    """
-    kept = docs.drop("n_shingles", "component_id")
-    blocked, blocks = with_blocks(kept.withColumn("_text", F.col(text)).drop(text), "_text", F.col(key))
+def _parts(docs: DataFrame, text: str, key: str, size: int, percent: int) -> DataFrame:
+    """``docs`` without ``text``, with ``n_shingles`` and ``_part``: the hash of the row's component,
+    null for texts without words. Hashes of ``key`` deal out the texts to tasks."""
+    blocked, blocks = with_blocks(docs.withColumn("_text", F.col(text)).drop(text), "_text", F.col(key))
 
     def features(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
         keys, counts = np.unique(_sets(rows["_text"], size)[1], return_counts=True)
         return keys, counts.astype(np.uint32)
 
     totals = corpus_totals(blocked, blocks, features)
-    others = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in kept.schema if f.name != text)
+    others = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema if f.name != text)
     sets = stored(
         blocked.groupBy("_block").cogroup(totals.groupBy("_block")).applyInPandas(
             lambda rows, sums: _candidates(rows, sums, size, percent),
@@ -234,14 +217,36 @@ def jaccard_components(docs: DataFrame, text: str = "text", key: str = "doc_id",
              .applyInPandas(lambda rows: _join_group(rows, percent), "_node long, _to long"))
     parts = connected_components(links).toDF("_node", "_part")
 
-    rows = sets.drop("_rare", "_set").join(parts, "_node", "left").withColumn(
-        "_part", F.coalesce("_part", "_node"))
+    return (sets.drop("_rare", "_set").join(parts, "_node", "left")
+            .withColumn("_part", F.coalesce("_part", "_node")).drop("_node"))
+
+
+def jaccard_components(docs: DataFrame, text: str = "text", key: str = "doc_id", size: int = 5,
+                       percent: int = 80) -> DataFrame:
+    """Groups texts whose sets of word n-grams have a Jaccard similarity of ``percent`` / 100.
+
+    Words are runs without white space, with A-Z in lower case; a text's set holds its distinct runs
+    of ``size`` words, or all its words as one run if it has fewer. Two texts link when 100 *
+    intersection >= ``percent`` * union. The result has the columns of ``docs`` without ``text``,
+    ``n_shingles`` (long) and ``component_id``: the smallest ``key`` that links lead to, its own
+    included. The join is exact up to collisions of 64-bit hashes.
+
+    Defined results: null and blank texts have an empty set and are linked with nothing; equal texts
+    form one component; repeated rows stay; rows with a null key take part, and a component of such
+    rows only has a null id; an empty table gives an empty table. Columns already called
+    ``n_shingles`` or ``component_id`` are replaced.
+
+    Equal sets are joined once. The other sets are first gathered by the rare shingles in their
+    prefixes, which unrelated texts do not share however many common passages they hold. Groups of
+    more than ``CHUNK`` distinct sets are joined chunk by chunk in separate tasks.
+    """
+    rows = _parts(docs.drop("n_shingles", "component_id"), text, key, size, percent)
     least = rows.where(F.col("_part").isNotNull()).groupBy("_part").agg(
         F.min(key).alias("component_id"))
     return (rows.join(least, "_part", "left")
             .withColumn("component_id", F.when(F.col("_part").isNull(), F.col(key))
                         .otherwise(F.col("component_id")))
-            .drop("_part", "_node"))
+            .drop("_part"))
 
 
 def keep_one_per_component(docs: DataFrame, text: str = "text", key: str = "doc_id", size: int = 5,
@@ -249,20 +254,20 @@ def keep_one_per_component(docs: DataFrame, text: str = "text", key: str = "doc_
     """The rows of ``docs`` without near copies: of each component only one row with the smallest
     ``key`` stays.
 
-    Components are those of :func:`jaccard_components`. Rows without words are linked with nothing
-    and all stay; of rows that are equal in all columns one stays, if they have words.
+    Components are those of :func:`jaccard_components`, told apart by their texts: different texts
+    all stay if their keys are null or equal. Rows without words are linked with nothing and all
+    stay; of rows that are equal in all columns one stays, if they have words.
 
     Only the hashes of rows to drop, or to keep once, are joined to the texts. They are few next to
     the documents, so the planner can broadcast them, by their size.
     """
     hashed = docs.withColumn("_row", F.xxhash64(*docs.columns))
-    groups = stored(jaccard_components(
-        hashed.select(F.col(key).alias("_key"), "_row", F.col(text).alias("_words")), "_words", "_key",
+    groups = stored(_parts(
+        hashed.select(F.col(key).alias("_key"), "_row", F.col(text).alias("_words")), "_words", "_row",
         size, percent).where("n_shingles > 0").drop("n_shingles"), "text-groups")
-    leaders = groups.groupBy("component_id").agg(
+    leaders = groups.groupBy("_part").agg(
         F.count("*").alias("_n"), F.min(F.struct(F.col("_key").isNull(), "_key", "_row"))["_row"].alias("_leader"))
-    groups = groups.join(leaders.where("_n > 1").withColumnRenamed("component_id", "_of"),
-                         F.col("component_id").eqNullSafe(F.col("_of")))
+    groups = groups.join(leaders.where("_n > 1"), "_part")
     dropped = stored(groups.where("_row != _leader").select("_row").distinct(), "dropped-rows")
     repeated = stored(groups.where("_row = _leader").groupBy("_row").count().where("count > 1")
                       .select("_row"), "repeated-rows")

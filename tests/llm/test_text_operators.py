@@ -76,6 +76,14 @@ def test_one_document_of_each_group_stays(docs):
     assert kept.where(F.trim(F.coalesce("text", F.lit("")), F.lit(" \n")) == "").count() == 3
 
 
+def test_different_texts_stay_whatever_their_ids(spark):
+    rows = [(None, "one text"), (None, "another text"), (None, "Another  text"), (7, "a third"), (7, "a fourth"),
+            (8, "a fourth")]
+    kept = jaccard_join.keep_one_per_component(spark.createDataFrame(rows, "doc_id long, text string"))
+    got = sorted((r.doc_id or 0, r.text.lower().split()) for r in kept.collect())
+    assert got == [(0, ["another", "text"]), (0, ["one", "text"]), (7, ["a", "fourth"]), (7, ["a", "third"])]
+
+
 def test_stored_order_does_not_depend_on_file_sizes(spark, scratch):
     ordered = spark.range(0, 4000, 1, 4).select("id", F.expr("repeat(uuid(), int(1 + id / 1000))").alias("text"))
     ordered.write.parquet(f"{scratch}/docs")
