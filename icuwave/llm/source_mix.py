@@ -5,26 +5,36 @@ from __future__ import annotations
 import heapq
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from icuwave.llm.shared import stored
 
 
+def _size_class(rows: Column) -> Column:
+    """Row count rounded down to four binary digits, so that counts of a class differ by under an eighth."""
+    unit = F.pow(F.lit(2), F.greatest(F.length(F.bin(rows)) - 4, F.lit(0))).cast("long")
+    return rows - rows % unit
+
+
 def temperature_parts(docs: DataFrame, source: str = "source", exponent: float = 0.5,
-                      parts: int = 1000) -> dict[str, int]:
+                      parts: int = 1000) -> dict[str | int | None, int]:
     """Integer target weights proportional to (rows of the source) ** ``exponent``.
 
-    Only sources with at least one row in ``parts`` get a weight of their own, so there are at
-    most ``parts`` of them; the others share the pool of unnamed sources in :func:`mix_sources`.
+    Sources with at least one row in ``parts`` get a weight of their own, so there are at most
+    ``parts`` of them, and so do null sources, as one. The smaller sources are gathered by size: an
+    integer key stands for all of about that many rows, and has the sum of their weights. Every
+    weight is at least 1, so about one part in ``parts`` is the finest share.
     """
-    sizes = docs.where(F.col(source).isNotNull()).groupBy(source).agg(F.count("*").alias("_n"))
-    sizes = stored(sizes, "source-sizes")
+    sizes = stored(docs.groupBy(source).agg(F.count("*").alias("_n")), "source-sizes")
     total = sizes.agg(F.sum("_n")).first()[0] or 0
-    large = {r[0]: r[1] ** exponent for r in sizes.where(F.col("_n") >= total / parts).collect()}
-    scale = sum(large.values()) or 1.0
-    return {name: max(1, round(parts * w / scale)) for name, w in sorted(large.items())}
+    own = F.col(source).isNull() | (F.col("_n") >= total / parts)
+    weights = {r[0]: r[1] ** exponent for r in sizes.where(own).collect()}
+    weights |= {r[0]: r[1] for r in sizes.where(~own).groupBy(_size_class(F.col("_n")))
+                .agg(F.sum(F.pow("_n", F.lit(exponent)))).collect()}
+    scale = sum(weights.values()) or 1.0
+    return {name: max(1, round(parts * w / scale)) for name, w in weights.items()}
 
 
 def fair_cycle(parts: list[int]) -> np.ndarray:
@@ -86,7 +96,23 @@ _PHASE = T.StructType([
     T.StructField("_slots", T.ArrayType(T.LongType()))])
 
 
-def mix_sources(docs: DataFrame, parts: dict[str, int], source: str = "source",
+def _source_groups(docs: DataFrame, names: list[str | int | None], source: str) -> DataFrame:
+    """``_name`` and ``_group`` of the sources that ``names`` covers, by name or by size."""
+    spark = docs.sparkSession
+    named = spark.createDataFrame(
+        [(n, i) for i, n in enumerate(names) if not isinstance(n, int)], "_name string, _group int")
+    classes = [(n, i) for i, n in enumerate(names) if isinstance(n, int)]
+    if not classes:
+        return F.broadcast(named)
+    others = (docs.where(F.col(source).isNotNull()).groupBy(F.col(source).alias("_name"))
+              .agg(F.count("*").alias("_n")).join(F.broadcast(named), "_name", "left_anti")
+              .withColumn("_class", _size_class(F.col("_n")))
+              .join(F.broadcast(spark.createDataFrame(classes, "_class long, _group int")), "_class"))
+    # Stored, so that the planner knows whether the sources are few enough to broadcast.
+    return stored(named.union(others.select("_name", "_group")), "source-groups")
+
+
+def mix_sources(docs: DataFrame, parts: dict[str | int | None, int], source: str = "source",
                 other_parts: int = 1, block_rows: int = 16, seed: int = 0) -> DataFrame:
     """Adds ``mix_position`` (long): the place of each row in the mixed stream.
 
@@ -96,26 +122,30 @@ def mix_sources(docs: DataFrame, parts: dict[str, int], source: str = "source",
     runs out, the others go on at the same proportions. No row is dropped or repeated. Sort by
     ``mix_position`` to get the stream.
 
-    Defined results: sources without an entry in ``parts``, and null sources, form one pool with
-    weight ``other_parts``; repeated rows are placed one after the other; positions are distinct
+    A key of ``parts`` is a source, None for null sources, or an integer for all other sources of
+    about that many rows, as :func:`temperature_parts` gives them. Rows of the latter are drawn at
+    random from all these sources, which have nearly equal sizes and so nearly equal shares.
+
+    Defined results: sources without an entry in ``parts`` form one pool with weight
+    ``other_parts``, with the null sources if they have none; repeated rows are placed one after the other; positions are distinct
     and increasing but have gaps where a source's last block is short; an empty table gives an
     empty table. A column already called ``mix_position`` is replaced.
 
     A row's rank within its source is the number of rows in smaller hash buckets plus its rank in
     its own bucket. Buckets follow the number of shuffle partitions, so no task gets more than a
     small share of a source, however large it is. The schedule depends only on the number of
-    named sources and their weights, not on the number of rows.
+    weights and their values, not on the number of rows.
     """
     spark = docs.sparkSession
-    names = sorted(parts)
+    names = sorted(parts, key=lambda n: (type(n).__name__, n))
     weights = [int(parts[n]) for n in names] + [other_parts]
     if min(weights) < 1:
         raise ValueError("target weights must be positive integers")
     docs = docs.drop("mix_position")
-    groups = spark.createDataFrame([(n, i) for i, n in enumerate(names)], "_name string, _group int")
+    groups = _source_groups(docs, names, source)
     hashed = [f.name for f in docs.schema.fields if not isinstance(f.dataType, T.MapType)]
     buckets = 16 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    rows = (docs.join(F.broadcast(groups), F.col(source) == F.col("_name"), "left").drop("_name")
+    rows = (docs.join(groups, F.col(source).eqNullSafe(F.col("_name")), "left").drop("_name")
             .withColumn("_group", F.coalesce("_group", F.lit(len(names))))
             .withColumn("_order", F.xxhash64(F.lit(seed), *hashed))
             .withColumn("_bucket", F.pmod("_order", F.lit(buckets))))

@@ -174,6 +174,17 @@ def test_mixed_sources_stay_within_one_block_of_their_share(spark):
     assert empty.count() == 0
 
 
+def test_small_sources_get_the_square_roots_of_their_sizes(spark):
+    sizes = {"hot": 4000, None: 400} | {f"s{i}": 4 for i in range(1000)} | {f"t{i}": 1 for i in range(1000)}
+    df = spark.createDataFrame([(s,) for s, n in sizes.items() for _ in range(n)], "source string")
+    out = source_mix.mix_sources(df, source_mix.temperature_parts(df)).orderBy("mix_position").collect()
+    assert collections.Counter(r.source for r in out) == sizes
+    seen = collections.Counter((r.source or "null")[0] for r in out[:1500])
+    total = 4000 ** 0.5 + 20 + 2000 + 1000
+    for kind, weight in {"h": 4000 ** 0.5, "n": 20, "s": 2000, "t": 1000}.items():
+        assert abs(seen[kind] - 1500 * weight / total) <= 20
+
+
 def test_whole_licenses_and_notices_are_found(spark):
     known = licenses.known_licenses(spark)
     mit = known.where("license_id = 'MIT'").orderBy(F.length("license_text").desc()).first().license_text
