@@ -22,21 +22,60 @@ SPELLINGS = [
     ("merchantibility", "merchantability"), ("&", " and "),
 ]
 
-# Sentences by which a text states its licence without quoting it.
-NOTICES = [
-    ("MIT", "Released under the MIT License."),
-    ("MIT", "Licensed under the MIT License."),
-    ("MIT", "This project is licensed under the MIT License."),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("MPL-2.0", "Licensed under the Mozilla Public License, Version 2.0."),
-    ("GPL-2.0-only", "This work is licensed under the GNU General Public License, version 2."),
-    ("GPL-3.0-only", "This work is licensed under the GNU General Public License, version 3."),
-    ("LGPL-3.0-only", "This work is licensed under the GNU Lesser General Public License, version 3."),
-    ("AGPL-3.0-only", "This work is licensed under the GNU Affero General Public License, version 3."),
-] + [(f"CC-{terms}-{version}", f"Licensed under CC {terms} {version}.")
-     for terms in ("BY", "BY-SA", "BY-ND", "BY-NC", "BY-NC-SA", "BY-NC-ND")
-     for version in ("2.0", "3.0", "4.0")]
-
+# Names by which notices call a licence, besides its identifier.
+NAMES = {
+    "0BSD": ["Zero-Clause BSD License", "BSD Zero Clause License"],
+    "Apache-2.0": ["Apache License, Version 2.0", "Apache License 2.0", "Apache License v2.0", "Apache License, Version 2",
+                   "Apache 2.0 License", "Apache 2.0", "Apache 2 License", "Apache Software License 2.0"],
+    "Artistic-1.0-Perl": ["Artistic License", "Artistic License 1.0"],
+    "Artistic-2.0": ["Artistic License 2.0", "Artistic License, Version 2.0"],
+    "BSD-2-Clause": ["BSD 2-Clause License", "2-Clause BSD License", "Simplified BSD License", "FreeBSD License"],
+    "BSD-3-Clause": ["BSD 3-Clause License", "3-Clause BSD License", "New BSD License", "Modified BSD License"],
+    "BSL-1.0": ["Boost Software License", "Boost Software License 1.0", "Boost Software License, Version 1.0"],
+    "CC0-1.0": ["CC0", "CC0 1.0", "CC0 1.0 Universal", "CC0 License", "Creative Commons Zero",
+                "Creative Commons CC0 1.0 Universal"],
+    "EPL-2.0": ["Eclipse Public License 2.0", "Eclipse Public License, Version 2.0", "Eclipse Public License v2.0"],
+    "ISC": ["ISC License"],
+    "MIT": ["MIT License", "Expat License"],
+    "MPL-1.1": ["Mozilla Public License, Version 1.1", "Mozilla Public License 1.1", "Mozilla Public License v1.1"],
+    "MPL-2.0": ["Mozilla Public License, Version 2.0", "Mozilla Public License 2.0", "Mozilla Public License v2.0",
+                "MPL 2.0", "MPLv2"],
+    "Unlicense": ["Unlicense License"],
+    "Zlib": ["zlib License"],
+}
+for _short, _long, _versions in [
+        ("GPL", "General Public License", ("1.0", "2.0", "3.0")), ("LGPL", "Library General Public License", ("2.0",)),
+        ("LGPL", "Lesser General Public License", ("2.1", "3.0")), ("AGPL", "Affero General Public License", ("3.0",)),
+        ("GFDL", "Free Documentation License", ("1.1", "1.2", "1.3"))]:
+    for _version in _versions:
+        _brief = _version.removesuffix(".0")
+        _called = [f"{_name}{_link}{_number}" for _name in (f"GNU {_long}", f"GNU {_short}", _short)
+                   for _link in (" version ", " v", " ") for _number in dict.fromkeys((_brief, _version))]
+        _called.append(f"{_short}v{_brief}")
+        NAMES[f"{_short}-{_version}-only"] = [
+            f"{_name}{_end}" for _name in _called for _end in ("", " only")]
+        NAMES[f"{_short}-{_version}-or-later"] = [
+            f"{_name}{_end}" for _name in _called
+            for _end in (" or later", " or any later version", " or (at your option) any later version")]
+for _terms, _long in [
+        ("BY", "Attribution"), ("BY-SA", "Attribution-ShareAlike"), ("BY-ND", "Attribution-NoDerivatives"),
+        ("BY-NC", "Attribution-NonCommercial"), ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+        ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives")]:
+    for _version, _port in ("2.0", "Generic"), ("3.0", "Unported"), ("4.0", "International"):
+        NAMES[f"CC-{_terms}-{_version}"] = [
+            f"{_article}{_name}{_end}" for _article in ("", "a ") for _end in ("", " License")
+            for _name in (f"CC {_terms} {_version}", f"Creative Commons {_long} {_version}",
+                          f"Creative Commons {_long} {_version} {_port}")]
+
+# What comes before the name in a notice.
+OPENINGS = ["License: ", "SPDX-License-Identifier: "] + [
+    f"{subject}{verb} under {terms}{article}"
+    for subject in ["", *(f"This {thing} is " for thing in (
+        "project", "software", "work", "program", "library", "package", "code", "file", "document"))]
+    for verb in ("released", "licensed", "distributed", "published", "available", "made available", "provided")
+    for terms in ("", "the terms of ") for article in ("", "the ")]
+
+_APPENDIX = re.compile(r"\n[ \t]*(?:(?:appendix|addendum): )?how to (?:apply|use) (?:these terms|this license|the apache)", re.I)
 _COPYRIGHT_LINE = re.compile(r"(?:[^\w©]|_)*(?:(?:copyright|\(c\)|©)[ \t]*(?:\(c\)|©|\d{4}|[<\[{]|by\b)"
                              r"|all rights reserved)")
 _WORD = re.compile(r"[^\W_]+")
@@ -69,12 +108,28 @@ def _digests(text: str) -> Column:
     return digests(F.col(text))
 
 
+def _versions(text: str) -> set[str]:
+    """A licence text as it stands, without its appendix on use, and without the line that ends the terms."""
+    terms = _APPENDIX.split(text)[0]
+    return {text, terms, terms.split("END OF TERMS AND CONDITIONS")[0]}
+
+
 def known_licenses(spark: SparkSession) -> DataFrame:
-    """``license_id`` and ``license_text`` of the licences and notices that ship with the library."""
+    """``license_id`` and ``license_text`` of the licences that ship with the library, and of notices:
+    every opening with every name of a licence.
+
+    A GNU licence text does not say whether later versions hold too, so it has the ``-only`` id.
+    A file called ``id@variant.txt`` is another wording of the licence ``id``.
+    """
     folder = resources.files("icuwave.llm") / "license_texts"
-    texts = [(f.name.removesuffix(".txt"), f.read_text("utf-8"))
-             for f in sorted(folder.iterdir(), key=lambda f: f.name) if f.name.endswith(".txt")]
-    return spark.createDataFrame(texts + NOTICES, "license_id string, license_text string")
+    texts = [(f.name.removesuffix(".txt").split("@")[0], text)
+             for f in sorted(folder.iterdir(), key=lambda f: f.name) if f.name.endswith(".txt")
+             for text in sorted(_versions(f.read_text("utf-8")))]
+    names = spark.createDataFrame([(i, name) for i, called in NAMES.items() for name in [i, *called]],
+                                  "license_id string, _name string")
+    openings = spark.createDataFrame([(o,) for o in OPENINGS], "_opening string")
+    notices = names.crossJoin(F.broadcast(openings)).select("license_id", F.concat("_opening", "_name"))
+    return spark.createDataFrame(texts, "license_id string, license_text string").union(notices)
 
 
 def scan_licenses(docs: DataFrame, licenses: DataFrame, text: str = "text") -> DataFrame:

@@ -5,6 +5,7 @@ import itertools
 import math
 import os
 import re
+from importlib import resources
 
 import numpy as np
 import pytest
@@ -194,6 +195,23 @@ def test_whole_licenses_and_notices_are_found(spark):
     assert sorted((r.id, r.line, r.license_id) for r in got.collect()) == [(1, None, "MIT"), (2, 2, "MIT")]
 
 
+def test_full_texts_and_usual_notices_of_every_license_are_known(spark):
+    known = licenses.known_licenses(spark)
+    folder = resources.files("icuwave.llm") / "license_texts"
+    texts = {i: (folder / f"{i}.txt").read_text() for i in (
+        "Apache-2.0", "GPL-2.0-only", "GPL-3.0-only", "LGPL-2.1-only", "LGPL-3.0-only", "MPL-2.0", "CC0-1.0",
+        "Artistic-1.0-Perl")}
+    terms = texts["GPL-2.0-only"].split("How to Apply")[0]
+    notices = {"Released under the Apache License 2.0": "Apache-2.0", "Distributed under the BSD 3-Clause License.": "BSD-3-Clause",
+               "This software is released under GPLv3 or later": "GPL-3.0-or-later", "SPDX-License-Identifier: ISC": "ISC",
+               "This work is licensed under a Creative Commons Attribution 4.0 International License.": "CC-BY-4.0",
+               "This work is licensed under the GNU General Public License, version 2.": "GPL-2.0-only"}
+    rows = [*((i, text) for i, text in texts.items()), ("GPL-2.0-only", terms), *((i, text) for text, i in notices.items())]
+    got = licenses.scan_licenses(spark.createDataFrame(rows, "id string, text string"), known).where("line is null")
+    found = sorted((r[0], r[1]) for r in got.select("id", "license_id").collect())
+    assert found == sorted((i, i) for i, _ in rows)
+
+
 def test_license_scan_of_odd_rows(spark):
     known = licenses.known_licenses(spark).union(spark.createDataFrame([("Blank", "--")], "a string, b string"))
     notice = "Released under the MIT License."
