@@ -19,13 +19,18 @@ from icuwave.llm.shared import stored
 from icuwave.session import table_path
 
 
+# Probability from which a predicted language replaces the given one.
+SURE = 0.9
+
+
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drops documents without a language (no text, or no letter in it) and sets ``lang`` where it is
-    missing; the model learns from the documents that have one."""
+    """Drops documents without a language (no text, or no letter in it) and sets ``lang`` to the
+    predicted one, where that is sure or none was given; the model learns from the given ones."""
     model = language_id.train_language_model(docs)
     judged = language_id.with_language(docs, model, lang="_lang", score="_score")
     return (judged.where(F.col("_lang") != language_id.UNDETERMINED)
-            .withColumn("lang", F.coalesce("lang", "_lang")).select(*docs.columns))
+            .withColumn("lang", F.when(F.col("_score") >= SURE, F.col("_lang"))
+                        .otherwise(F.coalesce("lang", "_lang"))).select(*docs.columns))
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -239,6 +239,18 @@ def test_language_is_learnt_and_empty_texts_have_none(spark):
     assert {r.lang_pred for r in odd.collect()} == {"und"}
 
 
+def test_sure_predictions_replace_wrong_languages(spark):
+    rng = np.random.default_rng(5)
+    parts = {"aa": ["ko", "ra", "mi", "tu"], "bb": ["schl", "ung", "ein", "ber"]}
+    rows = [(f"{lang}{i}", "".join(p[k] + " " * int(k == 0) for k in rng.integers(0, 4, 60)), lang)
+            for i in range(300) for lang, p in parts.items()]
+    # Made up for the test: two wrong languages, a missing one, and a text without letters.
+    rows[0], rows[1], rows[2] = (*rows[0][:2], "bb"), (*rows[1][:2], "aa"), (*rows[2][:2], None)
+    df = spark.createDataFrame(rows + [("none", "12 !", "aa")], "id string, text string, lang string")
+    got = corpus_pipeline.identify_language(spark, df, "").collect()
+    assert len(got) == 600 and all(r.id.startswith(r.lang) for r in got)
+
+
 def test_toxic_texts_score_higher(spark):
     rng = np.random.default_rng(3)
     plain = [f"word{k}" for k in range(50)]
