@@ -7,8 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from icuwave.llm import (backoff_model, boilerplate_lines, byte_bpe, jaccard_join, language_id,
-                         licenses, near_vectors, rp_forest, source_mix, toxicity)
+from icuwave.llm import (backoff_model, boilerplate_lines, byte_bpe, filter_audit, jaccard_join,
+                         language_id, licenses, near_vectors, quality_rules, rp_forest, source_mix,
+                         toxicity, zone_clusters)
 from icuwave.llm.text import id_remainder
 from icuwave.llm.shared import stored
 from icuwave.session import table_path
@@ -110,3 +111,26 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     score."""
     vectors = _table(spark, root, "embeddings").select("vec_id", "embedding")
     return rp_forest.nearest_vectors(vectors, F.col("vec_id") % 20 == 0)
+
+
+def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Which documents read like those marked as good: doc_id, n_words, word_chars, n_symbols,
+    n_dup_lines, n_repeat_words, base_failed, kept, ratio."""
+    docs = _table(spark, root, "documents").select("doc_id", "text")
+    good = (_table(spark, root, "labels").where("quality = 1").select("doc_id").distinct()
+            .withColumn("trusted", F.lit(True)))
+    return quality_rules.judge_quality(docs, quality_rules.log_ratios(docs.join(good, "doc_id", "left")))
+
+
+def filter_interactions(spark: SparkSession, root: str) -> DataFrame:
+    """What five text filters remove from the documents of each language, in all 120 orders: part,
+    filter_order, step, kept, removed, redundant, unique_fails, good_lost, toxic_lost, shapley."""
+    return filter_audit.audit_filters(_table(spark, root, "documents"), _table(spark, root, "labels")).select(
+        "part", "filter_order", "step", "kept", "removed", "redundant", "unique_fails", "good_lost",
+        "toxic_lost", "shapley")
+
+
+def vector_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Embeddings around 40 centroids after five rounds: vec_id, cluster, distance, cluster_inertia,
+    inertia, centroid_sha256."""
+    return zone_clusters.cluster_vectors(_table(spark, root, "embeddings"))

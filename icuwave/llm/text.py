@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import string
+from collections.abc import Callable
 
 import numpy as np
 from pyspark.sql import Column
@@ -17,6 +18,20 @@ def ascii_lower(text: Column) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
+def text_words(text: Column) -> Column:
+    """The words of a text in order, none for a null text."""
+    inner = F.trim(F.coalesce(text, F.lit("")), F.lit(" \t\n\v\f\r"))
+    return F.when(inner == "", F.array().cast("array<string>")).otherwise(F.split(inner, WORD_BREAKS))
+
+
+def bound(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with ``value`` computed once however often ``body`` uses it.
+
+    Without this the planner may copy a long expression into a function that runs per element.
+    """
+    return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
 def id_remainder(row_id: Column, divisor: int) -> Column:
     """``crc32`` of the id's decimal text modulo ``divisor``; a null id counts as empty text."""
     return F.pmod(F.crc32(F.coalesce(row_id.cast("string"), F.lit("")).cast("binary")),
