@@ -6,10 +6,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from icuwave.llm.exchange import corpus_totals, read_totals, with_blocks
+from icuwave.llm.shared import with_own_names
 from icuwave.llm.text import mix, word_hashes
 
 # Hashes of the marks before the first and after the last word of a text.
@@ -91,9 +92,11 @@ def _score_block(docs: pd.DataFrame, totals: pd.DataFrame, trust: float) -> pd.D
     return out
 
 
-def score_texts(docs: DataFrame, learn: Column, text: str = "text", key: str = "doc_id",
+@with_own_names
+def score_texts(docs: DataFrame, learn: str, text: str = "text", key: str = "doc_id",
                 trust: float = 0.4) -> DataFrame:
-    """Log10 probability of each whole text under a bigram model of the texts where ``learn`` holds.
+    """Log10 probability of each whole text under a bigram model of the texts where ``learn`` holds,
+    a boolean column in which null counts as false.
 
     Words are runs without white space, with A-Z in lower case; the end of a text is a token. A
     word w with count c has probability p(w) = (c + 1) / (N + V + 1), with N tokens and V distinct

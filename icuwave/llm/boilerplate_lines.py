@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from icuwave.llm.shared import stored
+from icuwave.llm.shared import stored, with_own_names
 
 # Tags that stand within a line of text.
 _INLINE_TAGS = ("a|abbr|b|bdi|bdo|cite|code|em|font|i|img|kbd|label|mark|q|s|samp|small|span|strong|"
@@ -38,6 +38,7 @@ def _line_key(line: Column) -> Column:
     return F.xxhash64(F.trim(line))
 
 
+@with_own_names
 def drop_boilerplate_lines(pages: DataFrame, text: str = "text", host: str = "host",
                            max_ratio: float = 0.05, min_pages: int = 3,
                            keep_emptied: bool = False) -> DataFrame:

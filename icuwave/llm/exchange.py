@@ -42,8 +42,8 @@ def corpus_totals(blocked: DataFrame, blocks: int,
     """Totals of each block's features over all blocks.
 
     ``features`` gives a block's distinct hashes (uint64, sorted) and their counts (uint32). The
-    result has one row per block and shard: ``_block``, ``_shard``, ``_totals`` (packed uint32 in the
-    order of the block's hashes, saturated), and over all hashes of the shard that are odd and have
+    result has one row per block and shard: ``_block``, ``_shard``, ``_totals`` (packed uint64 in the
+    order of the block's hashes), and over all hashes of the shard that are odd and have
     a positive total, their number ``_odd`` and sum ``_odd_total``. :func:`read_totals` joins the
     rows of a block.
     """
@@ -67,7 +67,7 @@ def corpus_totals(blocked: DataFrame, blocks: int,
         totals = np.bincount(place, counts, len(found))
         odd = totals[(found & np.uint64(1)).astype(bool)]
         ends = np.cumsum([len(k) for k in keys])[:-1]
-        back = np.split(np.minimum(totals, 2**32 - 1).astype(np.uint32)[place], ends)
+        back = np.split(totals.astype(np.uint64)[place], ends)
         return pd.DataFrame({"_block": rows["_block"], "_shard": rows["_shard"],
                              "_totals": [pack(t) for t in back],
                              "_odd": np.int64((odd > 0).sum()), "_odd_total": np.int64(odd.sum())})
@@ -80,4 +80,4 @@ def corpus_totals(blocked: DataFrame, blocks: int,
 
 def read_totals(rows: pd.DataFrame) -> np.ndarray:
     """The totals of one block, in the order of its sorted hashes."""
-    return np.concatenate([unpack(t, np.uint32) for t in rows.sort_values("_shard")["_totals"]])
+    return np.concatenate([unpack(t, np.uint64) for t in rows.sort_values("_shard")["_totals"]])

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import hashlib
-from dataclasses import dataclass, field
 
 import numpy as np
 import pandas as pd
@@ -12,12 +11,16 @@ from pyspark.sql import functions as F
 
 from icuwave.llm.components import connected_components
 from icuwave.llm.exchange import corpus_totals, pack, read_totals, unpack, with_blocks
-from icuwave.llm.shared import stored
-from icuwave.llm.text import mix, word_hashes
+from icuwave.llm.shared import stored, with_own_names
+from icuwave.llm.text import mix, ragged_take, word_hashes
 
 _STEP = np.uint64(0xD6E8FEB86659FD93)
-# Distinct sets per side of one join task; larger groups are joined in pairs of chunks.
+# Distinct sets, and their shingles, per side of one join task; larger groups are joined in pairs of
+# chunks. The second bounds a task's memory when texts are long.
 CHUNK = 256
+CHUNK_SHINGLES = 1 << 20
+# Items of a path between two checks of the pruning bounds.
+_STRIDE = 1024
 
 
 def shingle_hashes(texts: list[str], size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -83,61 +86,86 @@ def _candidates(docs: pd.DataFrame, totals: pd.DataFrame, size: int, percent: in
                       _set=sets)
 
 
-@dataclass
-class _Branch:
-    """A node of the prefix tree: sets that share the items on the way to it."""
-
-    children: dict[int, "_Branch"] = field(default_factory=dict)
-    ends: list[int] = field(default_factory=list)
-    smallest: int = 2**62  # size of the smallest set below
-    longest: int = 0  # largest weight that a set below has in the tree
-
-
 class PrefixTree:
     """Weighted sets in a common item order, for overlap joins.
 
     ``has`` tells which member (row) holds which item (column); items come in tree order and count
     ``weight`` each. ``size`` is a member's full size, which may include what no other one holds.
+
+    Members of ``members`` are kept in the order of their items. All that share a path from the root
+    then lie side by side, so a branch is a range of members, and a path without forks is one step.
     """
 
     def __init__(self, has: np.ndarray, weight: np.ndarray, size: np.ndarray, members: np.ndarray):
-        self.has, self.weight, self.size = has, weight, size
-        self.items = np.ascontiguousarray(has.T)
-        held = has * weight
-        # What a member still holds after an item.
-        self.rest = np.ascontiguousarray((held.sum(1, keepdims=True) - np.cumsum(held, 1)).T)
-        self.root = _Branch()
-        for i in members:
-            branch, in_tree = self.root, int(held[i].sum())
-            for item in np.flatnonzero(has[i]).tolist():
-                branch = branch.children.setdefault(item, _Branch())
-                branch.smallest = min(branch.smallest, int(size[i]))
-                branch.longest = max(branch.longest, in_tree)
-            branch.ends.append(i)
+        bits = np.packbits(has[members], axis=1)
+        order = sorted(range(len(members)), key=lambda i: bits[i].tobytes(), reverse=True)
+        self.members = members[order]
+        self.has, self.weight, self.size = has, weight.astype(float), size
+        # What each set still holds from an item on, for the pruning bounds.
+        self.marks = np.arange(0, has.shape[1] + _STRIDE, _STRIDE)
+        held = np.add.reduceat(has * weight.astype(np.int64), self.marks[:-1], axis=1) if has.shape[1] else has
+        self.rest = np.zeros((len(has), len(self.marks)), np.int64)
+        self.rest[:, :-1] = np.cumsum(held[:, ::-1], axis=1)[:, ::-1]
 
     def links(self, probes: np.ndarray, percent: int):
         """Yields ``(member, probes)`` with 100 * intersection >= percent * union.
 
-        Each branch extends the overlaps of its parent for all probes at once. A probe leaves the
+        Each step extends the overlaps with one branch for all probes at once. A probe leaves the
         branch when even the longest remainder on both sides could not reach the overlap needed.
         """
-        todo = [(self.root, probes, np.zeros(len(probes), np.int64), 0)]
+        n_items = self.has.shape[1]
+        todo = [(0, len(self.members), 0, probes, np.zeros(len(probes)))] if len(self.members) else []
         while todo:
-            branch, left, overlap, passed = todo.pop()
-            for i in branch.ends:
-                close = overlap * (100 + percent) >= percent * (self.size[i] + self.size[left])
-                if close.any():
-                    yield i, left[close]
-            for item, child in branch.children.items():
-                weight = int(self.weight[item])
-                more = overlap + weight * self.items[item, left]
-                longest = child.longest - passed - weight
-                best = more + np.minimum(longest, self.rest[item, left])
-                stay = best * (100 + percent) >= percent * (child.smallest + self.size[left])
-                if stay.all():
-                    todo.append((child, left, more, passed + weight))
-                elif stay.any():
-                    todo.append((child, left[stay], more[stay], passed + weight))
+            low, high, at, left, overlap = todo.pop()
+            first, last = self.has[self.members[low]], self.has[self.members[high - 1]]
+            stop = min(n_items, (at // _STRIDE + 1) * _STRIDE)
+            fork = np.flatnonzero(first[at:stop] != last[at:stop])
+            shared = at + np.flatnonzero(first[at:at + fork[0] if len(fork) else stop])
+            overlap = overlap + self.has[np.ix_(left, shared)] @ self.weight[shared]
+            at = at + int(fork[0]) if len(fork) else stop
+            if at == n_items:
+                for i in self.members[low:high]:
+                    close = overlap * (100 + percent) >= percent * (self.size[i] + self.size[left])
+                    if close.any():
+                        yield i, left[close]
+                continue
+            # The last mark before the item bounds what is left from there on.
+            mark, here = at // _STRIDE, self.members[low:high]
+            best = overlap + np.minimum(self.rest[here, mark].max(), self.rest[left, mark])
+            stay = best * (100 + percent) >= percent * (self.size[here].min() + self.size[left])
+            if not stay.any():
+                continue
+            left, overlap = left[stay], overlap[stay]
+            if len(fork):  # members with the next item come first
+                middle = low + int(self.has[here, at].sum())
+                todo += [(low, middle, at, left, overlap), (middle, high, at, left, overlap)]
+            else:
+                todo.append((low, high, at, left, overlap))
+
+
+def _shared_items(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Which set (row) holds which shared item (column), and how many shingles an item stands for.
+
+    Shingles with the same holders act as one item; those with a single holder are left out.
+    """
+    size = [len(s) for s in sets]
+    owner = np.repeat(np.arange(len(sets), dtype=np.int32), size)
+    shingles = np.concatenate(sets)
+    order = np.argsort(shingles)
+    shingles, owner = shingles[order], owner[order]
+    start = np.flatnonzero(np.diff(shingles, prepend=~shingles[:1]))
+    holders = np.diff(start, append=len(shingles))
+    # Sums of random numbers tell groups of holders apart.
+    mark = mix(np.arange(1, len(sets) + 1, dtype=np.uint64) * _STEP)
+    group = np.add.reduceat(mark[owner], start) if len(start) else shingles
+    start, holders, group = (x[holders > 1] for x in (start, holders, group))
+    _, first, weight = np.unique(group, return_index=True, return_counts=True)
+    # Frequent items first, so that near copies share long paths.
+    best = np.lexsort((first, -holders[first]))
+    first, weight = first[best], weight[best]
+    has = np.zeros((len(sets), len(first)), bool)
+    has[ragged_take(owner, start[first], holders[first]), np.repeat(np.arange(len(first)), holders[first])] = True
+    return has, weight
 
 
 def _join_group(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
@@ -146,22 +174,7 @@ def _join_group(rows: pd.DataFrame, percent: int) -> pd.DataFrame:
     nodes = rows["_node"].to_numpy(np.int64)
     sets = [np.cumsum(unpack(s, np.uint64), dtype=np.uint64) for s in rows["_set"]]
     size = np.array([len(s) for s in sets])
-    owner = np.repeat(np.arange(len(sets)), size)
-    keys, place, holders = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    common = holders > 1
-    column = np.cumsum(common) - 1
-    has = np.zeros((int(common.sum()), len(sets)), np.uint8)
-    inside = common[place]
-    has[column[place[inside]], owner[inside]] = 1
-    # Shingles with the same holders act as one item that counts for all of them.
-    packed = np.packbits(has, axis=1)
-    _, first, weight = np.unique(packed.view(f"V{packed.shape[1]}")[:, 0], return_index=True,
-                                 return_counts=True) if len(has) else (None, np.empty(0, int), np.empty(0, int))
-    # Frequent items first, so that near copies share long paths.
-    order = np.lexsort((first, -has[first].sum(1, dtype=np.int64)))
-    first, weight = first[order], weight[order]
-    has = has[first].T.astype(np.int64)
-
+    has, weight = _shared_items(sets)
     a, b = rows["_a"].iat[0], rows["_b"].iat[0]
     chunk = rows["_chunk"].to_numpy()
     tree = PrefixTree(has, weight, size, np.flatnonzero(chunk == a))
@@ -205,9 +218,11 @@ def _parts(docs: DataFrame, text: str, key: str, size: int, percent: int) -> Dat
                .where("_node > _hub").select("_node", "_hub").distinct())
     groups = connected_components(related).toDF("_node", "_group")
 
-    chunks = groups.groupBy("_group").agg(F.ceil(F.count("*") / CHUNK).cast("int").alias("_chunks"))
-    members = (sets.where(F.col("_set").isNotNull()).select("_node", "_set").join(groups, "_node")
-               .join(chunks, "_group")
+    distinct = sets.where(F.col("_set").isNotNull())  # one per block that holds the set
+    chunks = (groups.join(distinct.select("_node", "n_shingles").distinct(), "_node").groupBy("_group")
+              .agg(F.ceil(F.greatest(F.count("*") / CHUNK, F.sum("n_shingles") / CHUNK_SHINGLES))
+                   .cast("int").alias("_chunks")))
+    members = (distinct.select("_node", "_set").join(groups, "_node").join(chunks, "_group")
                .withColumn("_chunk", F.pmod(F.xxhash64("_node"), F.col("_chunks")).cast("int"))
                .withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_chunks") - 1)))
                .withColumn("_a", F.least("_chunk", "_other"))
@@ -221,6 +236,7 @@ def _parts(docs: DataFrame, text: str, key: str, size: int, percent: int) -> Dat
             .withColumn("_part", F.coalesce("_part", "_node")).drop("_node"))
 
 
+@with_own_names
 def jaccard_components(docs: DataFrame, text: str = "text", key: str = "doc_id", size: int = 5,
                        percent: int = 80) -> DataFrame:
     """Groups texts whose sets of word n-grams have a Jaccard similarity of ``percent`` / 100.
@@ -238,7 +254,7 @@ def jaccard_components(docs: DataFrame, text: str = "text", key: str = "doc_id",
 
     Equal sets are joined once. The other sets are first gathered by the rare shingles in their
     prefixes, which unrelated texts do not share however many common passages they hold. Groups of
-    more than ``CHUNK`` distinct sets are joined chunk by chunk in separate tasks.
+    more than ``CHUNK`` distinct sets or ``CHUNK_SHINGLES`` shingles are joined chunk by chunk in separate tasks.
     """
     rows = _parts(docs.drop("n_shingles", "component_id"), text, key, size, percent)
     least = rows.where(F.col("_part").isNotNull()).groupBy("_part").agg(
@@ -249,6 +265,7 @@ def jaccard_components(docs: DataFrame, text: str = "text", key: str = "doc_id",
             .drop("_part"))
 
 
+@with_own_names
 def keep_one_per_component(docs: DataFrame, text: str = "text", key: str = "doc_id", size: int = 5,
                            percent: int = 80) -> DataFrame:
     """The rows of ``docs`` without near copies: of each component only one row with the smallest

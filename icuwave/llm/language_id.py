@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from icuwave.llm.samples import balanced_sample
+from icuwave.llm.shared import with_own_names
 
 UNDETERMINED = "und"
 # Bytes per window; a text is cut into windows, the last one filled up with blanks.
@@ -178,6 +179,7 @@ def train_language_model(docs: DataFrame, text: str = "text", lang: str = "lang"
     return ByteConvNet(labels).fit(flat[useful], classes[useful])
 
 
+@with_own_names
 def with_language(docs: DataFrame, model: ByteConvNet | None, text: str = "text",
                   lang: str = "lang_pred", score: str = "lang_score") -> DataFrame:
     """Adds the predicted language of each whole text and its probability (double).

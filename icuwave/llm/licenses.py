@@ -10,6 +10,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from icuwave.llm.shared import with_own_names
+
 # Spellings that licence matching treats as equal: text as found, canonical text.
 SPELLINGS = [
     ("licence", "license"), ("sub license", "sublicense"), ("sub-license", "sublicense"),
@@ -132,6 +134,7 @@ def known_licenses(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame(texts, "license_id string, license_text string").union(notices)
 
 
+@with_own_names
 def scan_licenses(docs: DataFrame, licenses: DataFrame, text: str = "text") -> DataFrame:
     """One row per document text, or line of it, that is a known licence as a whole.
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from icuwave.llm.components import connected_components
-from icuwave.llm.shared import stored
+from icuwave.llm.shared import stored, with_own_names
 from icuwave.llm.vectors import matrix, usable
 
 # Vectors per side of a comparison; larger buckets are compared in pairs of chunks.
@@ -67,6 +67,7 @@ def _compare(rows: pd.DataFrame, least: float) -> pd.DataFrame:
                          "_links": links[found].astype(np.int64)})
 
 
+@with_own_names
 def near_vector_components(vectors: DataFrame, key: str = "vec_id", vector: str = "embedding",
                            label: str = "label", min_cosine: float = 0.93, tables: int = 16,
                            projections: int = 12, width: float = 2.2) -> DataFrame:

@@ -86,9 +86,10 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
     """Log10 probability of every document under a bigram model of six sevenths of them: doc_id,
     held_out (not counted), n_tokens, n_known, train_tokens, base_score (single words), score."""
+    held_out = id_remainder(F.col("doc_id"), 7) == 2
     docs = _table(spark, root, "documents").select(
-        "doc_id", "text", (id_remainder(F.col("doc_id"), 7) == 2).alias("held_out"))
-    return backoff_model.score_texts(docs, ~F.col("held_out"))
+        "doc_id", "text", held_out.alias("held_out"), (~held_out).alias("learn"))
+    return backoff_model.score_texts(docs, "learn").drop("learn")
 
 
 def jaccard_components(spark: SparkSession, root: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from icuwave.llm.shared import stored
+from icuwave.llm.shared import stored, with_own_names
 
 
 def _size_class(rows: Column) -> Column:
@@ -112,6 +112,7 @@ def _source_groups(docs: DataFrame, names: list[str | int | None], source: str)
     return stored(named.union(others.select("_name", "_group")), "source-groups")
 
 
+@with_own_names
 def mix_sources(docs: DataFrame, parts: dict[str | int | None, int], source: str = "source",
                 other_parts: int = 1, block_rows: int = 16, seed: int = 0) -> DataFrame:
     """Adds ``mix_position`` (long): the place of each row in the mixed stream.

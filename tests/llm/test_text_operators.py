@@ -104,7 +104,8 @@ def test_language_model_matches_direct_count(docs):
             single.update(tokens)
             double.update(zip([0] + tokens, tokens))
     total, distinct = sum(single.values()), len(single)
-    got = backoff_model.score_texts(docs.where("doc_id is not null"), F.col("doc_id") % 2 == 0)
+    got = backoff_model.score_texts(docs.where("doc_id is not null").withColumn(
+        "learn", F.col("doc_id") % 2 == 0), "learn")
     by_id = {r.doc_id: r for r in got.collect()}
     for r in rows:
         tokens, base, score = words(r.text) + [None], 0.0, 0.0
