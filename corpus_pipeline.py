@@ -25,8 +25,11 @@ SURE = 0.9
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents without a language (no text, or no letter in it) and sets ``lang`` to the
-    predicted one, where that is sure or none was given; the model learns from the given ones."""
+    predicted one, where that is sure or none was given; the model learns from the given ones. If no
+    document has a language, there is nothing to learn from, and ``lang`` stays null."""
     model = language_id.train_language_model(docs)
+    if model is None:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     judged = language_id.with_language(docs, model, lang="_lang", score="_score")
     return (judged.where(F.col("_lang") != language_id.UNDETERMINED)
             .withColumn("lang", F.when(F.col("_score") >= SURE, F.col("_lang"))
