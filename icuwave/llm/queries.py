@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from icuwave.llm import (backoff_model, boilerplate_lines, byte_bpe, filter_audit, jaccard_join,
                          language_id, licenses, near_vectors, quality_rules, rp_forest, source_mix,
                          toxicity, zone_clusters)
-from icuwave.llm.text import id_remainder
+from icuwave.llm.samples import balanced_sample
 from icuwave.llm.shared import stored
+from icuwave.llm.text import id_remainder
 from icuwave.session import table_path
 
 # Split pattern of the byte-level rank files.
@@ -114,13 +115,19 @@ def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     return rp_forest.nearest_vectors(vectors, F.col("vec_id") % 20 == 0)
 
 
+# Marked documents that the trusted word counts come from, about; with fewer, all of them.
+TRUSTED_ROWS = 100_000
+
+
 def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Which documents read like those marked as good: doc_id, n_words, word_chars, n_symbols,
     n_dup_lines, n_repeat_words, base_failed, kept, ratio."""
     docs = _table(spark, root, "documents").select("doc_id", "text")
-    good = (_table(spark, root, "labels").where("quality = 1").select("doc_id").distinct()
-            .withColumn("trusted", F.lit(True)))
-    return quality_rules.judge_quality(docs, quality_rules.log_ratios(docs.join(good, "doc_id", "left")))
+    good = _table(spark, root, "labels").where("quality = 1").select("doc_id", "quality").distinct()
+    # So few ids can be sent to all tasks, and no text is shuffled to meet its mark.
+    trusted = balanced_sample(good, "quality", TRUSTED_ROWS, "doc_id").select("doc_id", F.lit(True).alias("trusted"))
+    return quality_rules.judge_quality(
+        docs, quality_rules.log_ratios(docs.join(F.broadcast(trusted), "doc_id", "left")))
 
 
 def filter_interactions(spark: SparkSession, root: str) -> DataFrame:
