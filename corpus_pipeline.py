@@ -23,10 +23,17 @@ from icuwave.session import table_path
 SURE = 0.9
 
 
+def _send_few_texts(spark: SparkSession) -> None:
+    """Lets Python workers get 1,000 rows at a time: of whole texts, Spark's default of 10,000 would
+    take a worker and its executor some hundred MB. The setting stays for the session."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "1000")
+
+
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops documents without a language (no text, or no letter in it) and sets ``lang`` to the
     predicted one, where that is sure or none was given; the model learns from the given ones. If no
     document has a language, there is nothing to learn from, and ``lang`` stays null."""
+    _send_few_texts(spark)
     model = language_id.train_language_model(docs)
     if model is None:
         return docs.where(F.col("text").rlike(r"\p{L}"))
@@ -75,6 +82,7 @@ def in_stored_order(docs: DataFrame) -> DataFrame:
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Byte-level BPE token ids of every document, in place of its text, in the order in which the
     documents are stored; ``position`` (long) increases in that order."""
+    _send_few_texts(spark)
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     encoded = byte_bpe.encode_column(in_stored_order(docs), ranks, BYTE_BPE_SPLIT)
     return encoded.drop("text", "n_chars").withColumn("n_tokens", F.size("token_ids"))
