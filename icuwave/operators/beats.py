@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-from icuwave.operators.decode import DECODE_INPUT, MISSING_MARKER, _rows, channel_matrix
+from icuwave.operators.decode import DECODE_INPUT, MISSING_MARKER, segment_rows, channel_matrix
 
 
 @dataclass(frozen=True)
@@ -143,6 +143,18 @@ BEATS_SCHEMA = T.StructType([
 ])
 
 
+def segment_beats(segment: dict, channel: int = 0, settings: DetectorSettings = DetectorSettings(),
+                  chunk: int = 1_000_000) -> np.ndarray:
+    """Beats of one segment, given as its decode inputs; none if it lacks the channel."""
+    if channel >= segment["n_sig"]:
+        return np.empty(0, np.int64)
+    samples = channel_matrix(segment["content"], segment["fmt"], segment["n_sig"], segment["sig_len"])
+    digital = samples[:, channel].astype(np.int64)
+    missing = digital == MISSING_MARKER[segment["fmt"]]
+    signal = np.where(missing, 0, digital - segment["channels"][channel]["baseline"])
+    return detect_qrs(signal, segment["fs"], settings, chunk)
+
+
 def detect_beats(segments: DataFrame, channel: int = 0,
                  settings: DetectorSettings = DetectorSettings(),
                  chunk: int = 1_000_000) -> DataFrame:
@@ -155,21 +167,10 @@ def detect_beats(segments: DataFrame, channel: int = 0,
                               ("segment", pa.string()), ("sample_idx", pa.int64())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rb in batches:
-            cols = {k: [] for k in arrow_schema.names}
-            for r in _rows(rb):
-                if channel >= r["n_sig"]:
-                    continue
-                m = channel_matrix(r["content"], r["fmt"], r["n_sig"], r["sig_len"])
-                ch = r["channels"][channel]
-                digital = m[:, channel].astype(np.int64)
-                x = np.where(digital == MISSING_MARKER[r["fmt"]], 0, digital - ch["baseline"])
-                idx = detect_qrs(x, r["fs"], settings, chunk)
-                cols["batch"].extend([r["batch"]] * len(idx))
-                cols["patient_id"].extend([r["patient_id"]] * len(idx))
-                cols["segment"].extend([r["segment"]] * len(idx))
-                cols["sample_idx"].extend(idx.tolist())
-            if cols["segment"]:
-                yield pa.RecordBatch.from_pydict(cols, schema=arrow_schema)
+        for r in segment_rows(batches):
+            beats = segment_beats(r, channel, settings, chunk)
+            yield pa.RecordBatch.from_pydict(
+                {"batch": [r["batch"]] * len(beats), "patient_id": [r["patient_id"]] * len(beats),
+                 "segment": [r["segment"]] * len(beats), "sample_idx": beats}, schema=arrow_schema)
 
     return segments.select(*DECODE_INPUT).mapInArrow(run, BEATS_SCHEMA)

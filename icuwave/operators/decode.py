@@ -56,47 +56,42 @@ def physical(digital: np.ndarray, fmt: int, gain: float, baseline: int) -> np.nd
     return values
 
 
-def _rows(batch: pa.RecordBatch):
-    cols = {name: batch.column(name).to_pylist() for name in batch.schema.names}
-    for i in range(batch.num_rows):
-        yield {k: v[i] for k, v in cols.items()}
+def segment_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """The segments of Arrow batches one at a time, so that only one is decoded at once."""
+    for batch in batches:
+        for i in range(batch.num_rows):
+            yield batch.slice(i, 1).to_pylist()[0]
 
 
 WAVEFORM_SCHEMA = T.StructType([
     T.StructField("batch", T.IntegerType()), T.StructField("patient_id", T.IntegerType()),
     T.StructField("segment", T.StringType()), T.StructField("channel", T.IntegerType()),
-    T.StructField("fs", T.DoubleType()), T.StructField("samples", T.ArrayType(T.DoubleType())),
+    T.StructField("name", T.StringType()), T.StructField("fs", T.DoubleType()),
+    T.StructField("samples", T.ArrayType(T.DoubleType())),
 ])
 
 
 def decode_waveforms(segments: DataFrame, channel: int | None = None) -> DataFrame:
-    """One row per segment and channel: ``batch, patient_id, segment, channel, fs, samples``.
+    """One row per segment and channel: ``batch, patient_id, segment, channel, name, fs, samples``.
 
-    ``samples`` has ``sig_len`` physical values, NaN where missing.  With ``channel`` only that
-    channel is materialised.  A channel is never split across rows.
+    ``samples`` has ``sig_len`` physical values, NaN where missing; ``name`` is the signal's name in
+    the header.  With ``channel`` only that channel is materialised.  A channel is never split
+    across rows, and each one leaves the worker as soon as it is decoded.
     """
     arrow_schema = pa.schema([("batch", pa.int32()), ("patient_id", pa.int32()),
-                              ("segment", pa.string()), ("channel", pa.int32()),
+                              ("segment", pa.string()), ("channel", pa.int32()), ("name", pa.string()),
                               ("fs", pa.float64()), ("samples", pa.list_(pa.float64()))])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rb in batches:
-            out = {k: [] for k in arrow_schema.names}
-            for r in _rows(rb):
-                m = channel_matrix(r["content"], r["fmt"], r["n_sig"], r["sig_len"])
-                wanted = range(r["n_sig"]) if channel is None else [channel]
-                for c in wanted:
-                    if c >= r["n_sig"]:
-                        continue
-                    ch = r["channels"][c]
-                    out["batch"].append(r["batch"])
-                    out["patient_id"].append(r["patient_id"])
-                    out["segment"].append(r["segment"])
-                    out["channel"].append(c)
-                    out["fs"].append(r["fs"])
-                    out["samples"].append(physical(m[:, c], r["fmt"], ch["gain"], ch["baseline"]))
-            if out["segment"]:
-                yield pa.RecordBatch.from_pydict(out, schema=arrow_schema)
+        for r in segment_rows(batches):
+            m = channel_matrix(r["content"], r["fmt"], r["n_sig"], r["sig_len"])
+            for c in range(r["n_sig"]) if channel is None else range(channel, min(channel + 1, r["n_sig"])):
+                ch = r["channels"][c]
+                samples = physical(m[:, c], r["fmt"], ch["gain"], ch["baseline"])
+                yield pa.RecordBatch.from_pydict(
+                    {"batch": [r["batch"]], "patient_id": [r["patient_id"]], "segment": [r["segment"]],
+                     "channel": [c], "name": [ch["name"]], "fs": [r["fs"]], "samples": [samples]},
+                    schema=arrow_schema)
 
     return segments.select(*DECODE_INPUT).mapInArrow(run, WAVEFORM_SCHEMA)
 
@@ -107,12 +102,9 @@ def fill_missing_samples(waveforms: DataFrame) -> DataFrame:
         "samples", F.transform("samples", lambda x: F.coalesce(F.nanvl(x, F.lit(0.0)), F.lit(0.0))))
 
 
-def select_lead(waveforms: DataFrame, names: DataFrame, channel: int = 0) -> DataFrame:
-    """The channel the heart-rate work uses (channel 0 by default), whatever signal it carries,
-    with its signal name from the header.  ``names`` holds ``patient_id, segment, channels``."""
-    n = names.select("patient_id", "segment",
-                     F.try_element_at(F.col("channels"), F.lit(channel + 1))["name"].alias("name"))
-    return (waveforms.where(F.col("channel") == channel).join(n, ["patient_id", "segment"])
+def select_lead(waveforms: DataFrame, channel: int = 0) -> DataFrame:
+    """The channel the heart-rate work uses (channel 0 by default), whatever signal it carries."""
+    return (waveforms.where(F.col("channel") == channel)
             .select("batch", "patient_id", "segment", "name", "fs", "samples"))
 
 
@@ -139,30 +131,28 @@ def channel_summaries(segments: DataFrame) -> DataFrame:
                               for f in SUMMARY_SCHEMA.fields])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rb in batches:
+        for r in segment_rows(batches):
             out = {k: [] for k in arrow_schema.names}
-            for r in _rows(rb):
-                m = channel_matrix(r["content"], r["fmt"], r["n_sig"], r["sig_len"])
-                for c in range(r["n_sig"]):
-                    ch = r["channels"][c]
-                    d = m[:, c]
-                    present = d != MISSING_MARKER[r["fmt"]]
-                    vals = physical(d, r["fmt"], ch["gain"], ch["baseline"])[present]
-                    total = int(d.astype(np.int64).sum())
-                    wrapped = ((total + 32768) % 65536) - 32768
-                    out["batch"].append(r["batch"])
-                    out["patient_id"].append(r["patient_id"])
-                    out["segment"].append(r["segment"])
-                    out["channel"].append(c)
-                    out["name"].append(ch["name"])
-                    out["n_samples"].append(int(r["sig_len"]))
-                    out["n_missing"].append(int((~present).sum()))
-                    out["flat"].append(bool(vals.size == 0 or vals.min() == vals.max()))
-                    out["min_value"].append(float(vals.min()) if vals.size else None)
-                    out["max_value"].append(float(vals.max()) if vals.size else None)
-                    out["checksum_ok"].append(wrapped == ch["checksum"])
-                    out["initial_ok"].append(bool(d.size > 0 and int(d[0]) == ch["initial_value"]))
-            if out["segment"]:
-                yield pa.RecordBatch.from_pydict(out, schema=arrow_schema)
+            m = channel_matrix(r["content"], r["fmt"], r["n_sig"], r["sig_len"])
+            for c in range(r["n_sig"]):
+                ch = r["channels"][c]
+                d = m[:, c]
+                present = d != MISSING_MARKER[r["fmt"]]
+                vals = physical(d, r["fmt"], ch["gain"], ch["baseline"])[present]
+                total = int(d.astype(np.int64).sum())
+                wrapped = ((total + 32768) % 65536) - 32768
+                out["batch"].append(r["batch"])
+                out["patient_id"].append(r["patient_id"])
+                out["segment"].append(r["segment"])
+                out["channel"].append(c)
+                out["name"].append(ch["name"])
+                out["n_samples"].append(int(r["sig_len"]))
+                out["n_missing"].append(int((~present).sum()))
+                out["flat"].append(bool(vals.size == 0 or vals.min() == vals.max()))
+                out["min_value"].append(float(vals.min()) if vals.size else None)
+                out["max_value"].append(float(vals.max()) if vals.size else None)
+                out["checksum_ok"].append(wrapped == ch["checksum"])
+                out["initial_ok"].append(bool(d.size > 0 and int(d[0]) == ch["initial_value"]))
+            yield pa.RecordBatch.from_pydict(out, schema=arrow_schema)
 
     return segments.select(*DECODE_INPUT).mapInArrow(run, SUMMARY_SCHEMA)

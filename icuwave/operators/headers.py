@@ -89,15 +89,16 @@ def parse_segment_headers(pairs: DataFrame, headers: DataFrame) -> DataFrame:
     """
     h = headers.select(F.col("path").alias("hea_path"),
                        parse_header_text(F.decode(F.col("content"), "ISO-8859-1")).alias("hp"))
-    j = pairs.join(h, "hea_path", "left")
-    ok = F.coalesce(F.col("hp.ok"), F.lit(False))
-    return j.select(
-        *pairs.columns,
-        F.when(ok, F.col("hp.n_sig")).alias("n_sig"),
-        F.when(ok, F.col("hp.fs")).alias("fs"),
-        F.when(ok, F.col("hp.sig_len")).alias("sig_len"),
-        F.when(ok, F.col("hp.channels")).alias("channels"),
-        F.when(~ok, F.lit("header")).alias("error"))
+    return with_header_fields(pairs.join(h, "hea_path", "left"), F.col("hp"), pairs.columns)
+
+
+def with_header_fields(segments: DataFrame, header, columns: list[str]) -> DataFrame:
+    """``columns`` of ``segments`` plus ``n_sig, fs, sig_len, channels, error`` from the struct that
+    :func:`parse_header_text` gives."""
+    ok = F.coalesce(header["ok"], F.lit(False))
+    return segments.select(*columns, *[F.when(ok, header[c]).alias(c) for c in
+                                       ("n_sig", "fs", "sig_len", "channels")],
+                           F.when(~ok, F.lit("header")).alias("error"))
 
 
 def public_channels(channels):

@@ -4,17 +4,22 @@ For the beats ``b0 < b1 < ... < bk`` of a segment sampled at ``fs``, a sample ``
 rate ``60 fs / (bj - bj-1)`` of the last beat ``bj < s``; samples up to ``b1``, and every sample of
 a segment with fewer than two beats, are undefined (NaN).  The per-sample series is stored as
 maximal runs ``(pos, n, hr)`` of equal consecutive values, so a 450,000-sample hour becomes a few
-thousand rows.  Everything is window functions partitioned by segment.
+thousand rows.  :func:`heart_rate_runs` computes it from a table of beats, with window functions
+partitioned by segment; :func:`detect_rate_runs` goes from a segment's bytes to its runs in one pass.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from icuwave.functions.expressions import rate_float
+from icuwave.operators.beats import segment_beats
+from icuwave.operators.decode import DECODE_INPUT, segment_rows
 
 SEGMENT_KEYS = ("patient_id", "segment")
 
@@ -84,3 +89,47 @@ def runs_on_timeline(runs: DataFrame, offsets: DataFrame,
     return (runs.join(offsets.select(*k, *extra, "offset"), k)
             .select(*extra, "patient_id", "segment", (F.col("pos") + F.col("offset")).alias("pos"),
                     "n", "hr"))
+
+
+def rate_runs(beats: np.ndarray, sig_len: int, fs: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, length and rate of one segment's runs, with undefined rates as 0."""
+    start, rate = np.zeros(1, np.int64), np.zeros(1, np.float32)
+    if len(beats) > 1:
+        start = np.append(start, beats[1:] + 1)
+        rate = np.append(rate, (60.0 * fs / np.diff(beats)).astype(np.float32))
+    inside = start < sig_len
+    start, rate = start[inside], rate[inside]
+    new = np.append(np.ones(min(len(rate), 1), bool), rate[1:] != rate[:-1])
+    return start[new], np.diff(start[new], append=sig_len), rate[new]
+
+
+RUNS_SCHEMA = ("batch int, patient_id int, segment string, "
+               "runs array<struct<pos:bigint,n:bigint,hr:float>>")
+
+
+def detect_rate_runs(segments: DataFrame) -> DataFrame:
+    """Heart rate of each segment in one row: ``batch, patient_id, segment, runs``.
+
+    ``segments`` carries decode inputs.  ``runs`` covers the segment's samples once, in order, with
+    undefined rates as 0; it equals the runs of :func:`heart_rate_runs` over the detected beats.
+    """
+    run_type = pa.list_(pa.struct([("pos", pa.int64()), ("n", pa.int64()), ("hr", pa.float32())]))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for r in segment_rows(batches):
+            parts = [pa.array(x) for x in rate_runs(segment_beats(r), r["sig_len"], r["fs"])]
+            values = pa.StructArray.from_arrays(parts, ["pos", "n", "hr"])
+            runs = pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([r["batch"]], pa.int32()), pa.array([r["patient_id"]], pa.int32()),
+                 pa.array([r["segment"]]), runs.cast(run_type)], ["batch", "patient_id", "segment", "runs"])
+
+    return segments.select(*DECODE_INPUT).mapInArrow(run, RUNS_SCHEMA)
+
+
+def timeline_runs(segments: DataFrame, timeline: DataFrame) -> DataFrame:
+    """Runs of :func:`detect_rate_runs` on the patients' timelines: ``batch, patient_id, segment, pos,
+    n, hr``.  Segments that ``timeline`` lacks are left out."""
+    return (segments.join(timeline.select("patient_id", "segment", "offset"), ["patient_id", "segment"])
+            .select("batch", "patient_id", "segment", "offset", F.inline("runs"))
+            .withColumn("pos", F.col("pos") + F.col("offset")).drop("offset"))

@@ -50,7 +50,7 @@ def segment_files(files: DataFrame) -> DataFrame:
             .where(F.col("ext").isin("hea", "dat")))
 
 
-def _segment_groups(files: DataFrame) -> DataFrame:
+def segment_pairs_and_orphans(files: DataFrame) -> DataFrame:
     """One row per (directory, segment) with the lengths, times and paths of both halves."""
     hea = F.col("ext") == "hea"
     dat = F.col("ext") == "dat"
@@ -71,14 +71,14 @@ def pair_segments(files: DataFrame) -> DataFrame:
     Returns ``batch, patient_id, segment, hea_length, dat_length`` plus ``hea_path, dat_path``
     (and ``hea_modified, dat_modified`` when the input has ``modified``).
     """
-    g = _segment_groups(files).where((F.col("n_hea") > 0) & (F.col("n_dat") > 0))
+    g = segment_pairs_and_orphans(files).where((F.col("n_hea") > 0) & (F.col("n_dat") > 0))
     return g.drop("dir", "n_hea", "n_dat")
 
 
 def pair_orphans(files: DataFrame) -> DataFrame:
     """Segment files whose partner (same folder and segment name, other extension) is absent:
     ``path, patient_id, segment, missing`` with missing = the absent kind."""
-    g = _segment_groups(files).where((F.col("n_hea") == 0) | (F.col("n_dat") == 0))
+    g = segment_pairs_and_orphans(files).where((F.col("n_hea") == 0) | (F.col("n_dat") == 0))
     return g.select(F.coalesce("hea_path", "dat_path").alias("path"), "batch", "patient_id",
                     "segment",
                     F.when(F.col("n_hea") == 0, F.lit("hea")).otherwise(F.lit("dat")).alias("missing"))

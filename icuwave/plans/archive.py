@@ -21,9 +21,12 @@ from icuwave.operators import segments as sg
 from icuwave.operators import timeline as tl
 from icuwave.operators.beats import detect_beats as detect
 from icuwave.session import cut_lineage, spread_small_scan
-from icuwave.sources.archive import (ALL_BATCHES, read_outcomes, read_record_files)
+from icuwave.sources.archive import (ALL_BATCHES, ArchiveFolder, ArchiveTable, PackedArchive,
+                                     read_outcomes, read_record_files)
 from icuwave.sources.archive import scan_record_files as scan_files
 
+Archive = ArchiveTable | ArchiveFolder | PackedArchive
+
 # Reference SQL (DuckDB) over the table views, used by the tests of the metadata jobs.
 ARCHIVE_PATIENTS_SQL = r"""
 SELECT DISTINCT CAST(regexp_extract(path, '^1\.0/p0([0-9])/p([0-9]{6})/([^/]+)$', 1) AS INT) AS batch,
@@ -233,15 +236,35 @@ def catalog_from_files(files: DataFrame, headers: DataFrame) -> DataFrame:
     return hd.with_decode_status(hd.parse_segment_headers(sg.pair_segments(files), headers))
 
 
+def archive_catalog(archive: Archive, batches: Iterable[int] | None = None) -> DataFrame:
+    """Every header/data pair of an archive with its parsed header, common format and decode status.
+
+    Opens headers only; data files contribute their length.
+    """
+    return catalog_from_files(archive.files(batches), archive.contents("hea", batches))
+
+
 def segment_catalog(spark: SparkSession, root: str,
                     batches: Iterable[int] | None = None) -> DataFrame:
-    """Every header/data pair with its parsed header, common format and decode status.
+    """:func:`archive_catalog` of the archive table under ``root``."""
+    return archive_catalog(ArchiveTable(spark, root), batches)
+
+
+def segment_inputs(archive: Archive, segments: DataFrame,
+                   batches: Iterable[int] | None = None) -> DataFrame:
+    """What the decoder needs of the given decodable segments: bytes beside header fields.
 
-    Reads header bytes only; data files contribute their length.
+    A packed archive has both in one row, so nothing is joined or moved; it then gives all usable
+    segments of the batches.
     """
-    headers = (read_record_files(spark, root, ("path", "content"), batches)
-               .where(is_segment_file(F.col("path")) & F.col("path").endswith(".hea")))
-    return catalog_from_files(_files(spark, root, batches), headers)
+    if isinstance(archive, PackedArchive):
+        rows = archive.segments(batches).where("header is not null and data is not null").select(
+            "*", F.col("data_length").alias("dat_length"), F.col("data").alias("content"))
+        header = hd.parse_header_text(F.decode(F.col("header"), "ISO-8859-1"))
+        kept = ["batch", "patient_id", "segment", "dat_length", "content"]
+        parsed = hd.with_header_fields(rows.select(*kept, header.alias("hp")), F.col("hp"), kept)
+        return tl.usable_segments(hd.with_decode_status(parsed))
+    return join_segment_bytes(archive.contents("dat", batches), segments)
 
 
 def join_segment_bytes(data: DataFrame, segments: DataFrame) -> DataFrame:
@@ -257,11 +280,8 @@ def join_segment_bytes(data: DataFrame, segments: DataFrame) -> DataFrame:
 
 def decode_inputs(spark: SparkSession, root: str, segments: DataFrame,
                   batches: Iterable[int] | None = None) -> DataFrame:
-    """Data bytes of the given decodable segments, read from the archive table, with their
-    header fields."""
-    data = (read_record_files(spark, root, ("path", "content"), batches)
-            .where(is_segment_file(F.col("path")) & F.col("path").endswith(".dat")))
-    return join_segment_bytes(data, segments)
+    """:func:`segment_inputs` of the archive table under ``root``."""
+    return segment_inputs(ArchiveTable(spark, root), segments, batches)
 
 
 def parse_segment_headers(spark: SparkSession, root: str) -> DataFrame:
@@ -290,7 +310,7 @@ def _decodable(spark, root, batches=None):
 
 def decode_waveforms(spark: SparkSession, root: str) -> DataFrame:
     """Physical samples per segment and channel, NaN where missing."""
-    return dec.decode_waveforms(_decodable(spark, root))
+    return dec.decode_waveforms(_decodable(spark, root)).drop("name")
 
 
 def fill_missing_samples(spark: SparkSession, root: str) -> DataFrame:
@@ -300,11 +320,8 @@ def fill_missing_samples(spark: SparkSession, root: str) -> DataFrame:
 
 def select_lead(spark: SparkSession, root: str, channel: int = 0) -> DataFrame:
     """The heart-rate channel of every decoded segment, with its signal name."""
-    inputs = _decodable(spark, root)
-    waves = dec.fill_missing_samples(dec.decode_waveforms(inputs, channel=channel))
-    names = segment_catalog(spark, root).where(F.col("reason").isNull()).select(
-        "patient_id", "segment", "channels")
-    return dec.select_lead(waves, names, channel)
+    return dec.select_lead(dec.fill_missing_samples(
+        dec.decode_waveforms(_decodable(spark, root), channel=channel)), channel)
 
 
 def verify_checksums(spark: SparkSession, root: str) -> DataFrame:
@@ -342,8 +359,9 @@ def concat_segments(spark: SparkSession, root: str) -> DataFrame:
 
 def cap_observation(spark: SparkSession, root: str, period: int = tl.PERIOD) -> DataFrame:
     """Scoring-cohort segments read before the timeline passes 15 hours."""
-    t = tl.concat_segments(tl.usable_segments(
-        segment_catalog(spark, root, tl.SCORING_BATCHES)))
+    # The offsets use the catalog twice; stored, its headers are parsed once.
+    t = tl.concat_segments(tl.usable_segments(cut_lineage(
+        segment_catalog(spark, root, tl.SCORING_BATCHES))))
     return tl.cap_observation(t, period).select("batch", "patient_id", "segment", "sig_len", "offset")
 
 

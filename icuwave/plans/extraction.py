@@ -23,65 +23,56 @@ from icuwave.operators import features as ft
 from icuwave.operators import segments as sg
 from icuwave.operators import stats as st
 from icuwave.operators import timeline as tl
-from icuwave.operators.beats import detect_beats
-from icuwave.operators.rates import fill_missing_rates, heart_rate_runs, runs_on_timeline
+from icuwave.operators.rates import detect_rate_runs, timeline_runs
 from icuwave.functions.expressions import is_segment_file
-from icuwave.plans.archive import (catalog_from_files, decode_inputs, join_segment_bytes,
-                                   segment_catalog)
+from icuwave.plans.archive import (Archive, archive_catalog, catalog_from_files, join_segment_bytes,
+                                   segment_inputs)
 from icuwave.session import cut_lineage, new_work_dir, read_if_written
 from icuwave.sources import feature_files as ff
-from icuwave.sources.archive import read_outcomes, read_record_files
+from icuwave.sources.archive import ArchiveTable, read_outcomes, read_record_files
 
 TRAINING = tl.TRAINING_BATCHES
 SCORING = tl.SCORING_BATCHES
 
 
-def rate_inputs(spark: SparkSession, root: str, batches: Iterable[int], durable: bool = True,
-                capped: bool = True):
-    """``(catalog, timeline, runs)`` for the given batches.
+def archive_rates(archive: Archive, batches: Iterable[int], capped: bool = True):
+    """``(catalog, timeline, runs)`` of an archive for the given batches.
 
     ``timeline``: usable segments with offsets, scoring batches capped unless ``capped`` is false.
-    ``runs``: rate runs on
-    each patient's timeline, undefined rates as 0 (``batch, patient_id, segment, pos, n, hr``).
+    ``runs``: rate runs on each patient's timeline, undefined rates as 0 (``batch, patient_id,
+    segment, pos, n, hr``).  Catalog and runs are stored, as several outputs use them; each segment
+    is decoded once and yields its runs in the same pass.
     """
     batches = list(batches)
-    catalog = segment_catalog(spark, root, batches)
-    if durable:
-        catalog = cut_lineage(catalog)
+    catalog = cut_lineage(archive_catalog(archive, batches))
     timeline = tl.concat_segments(tl.usable_segments(catalog))
     if capped:
         timeline = tl.cap_observation(timeline)
-    beats = detect_beats(decode_inputs(spark, root, timeline, batches))
-    if durable:  # the runs use the beats in several branches
-        beats = cut_lineage(beats)
-    runs = runs_on_timeline(fill_missing_rates(heart_rate_runs(beats, timeline)), timeline)
-    if durable:
-        runs = cut_lineage(runs)
-    return catalog, timeline, runs
-
-
-def rates_from_files(files: DataFrame):
-    """``(catalog, timeline, runs)`` from a DataFrame of archive files
-    (``path, modified, length, content``), as :func:`rate_inputs` computes them from the table."""
-    seg = is_segment_file(F.col("path"))
-    headers = files.where(seg & F.col("path").endswith(".hea")).select("path", "content")
-    catalog = catalog_from_files(files.select("path", "modified", "length"), headers)
-    timeline = tl.cap_observation(tl.concat_segments(tl.usable_segments(catalog)))
-    data = files.where(seg & F.col("path").endswith(".dat")).select("path", "content")
-    beats = detect_beats(join_segment_bytes(data, timeline))
-    runs = runs_on_timeline(fill_missing_rates(heart_rate_runs(beats, timeline)), timeline)
-    return catalog, timeline, runs
-
-
-def quarantine(spark: SparkSession, root: str, catalog: DataFrame,
-               batches: Iterable[int]) -> DataFrame:
+    found = detect_rate_runs(segment_inputs(archive, timeline, batches))
+    return catalog, timeline, cut_lineage(timeline_runs(found, timeline))
+
+
+def rate_inputs(spark: SparkSession, root: str, batches: Iterable[int], capped: bool = True):
+    """:func:`archive_rates` of the archive table under ``root``."""
+    return archive_rates(ArchiveTable(spark, root), batches, capped)
+
+
+def timeline_from_files(files: DataFrame) -> DataFrame:
+    """Capped timeline of usable segments from a DataFrame of archive files (``path, modified, length,
+    content``), of which only headers need content."""
+    headers = files.where(is_segment_file(F.col("path")) & F.col("path").endswith(".hea"))
+    catalog = cut_lineage(catalog_from_files(files.select("path", "modified", "length"),
+                                             headers.select("path", "content")))
+    return tl.cap_observation(tl.concat_segments(tl.usable_segments(catalog)))
+
+
+def quarantine(archive: Archive, catalog: DataFrame, batches: Iterable[int]) -> DataFrame:
     """Orphan files and undecodable segments: ``batch, patient_id, segment, path, reason``.
 
     Orphans carry reason 'missing_hea' or 'missing_dat'; segments the decoder cannot read carry
     'header', 'format' or 'short_data'.
     """
-    files = read_record_files(spark, root, ("path", "length"), list(batches))
-    orphans = sg.pair_orphans(files).select(
+    orphans = sg.pair_orphans(archive.files(list(batches))).select(
         "batch", "patient_id", "segment", "path",
         F.concat(F.lit("missing_"), F.col("missing")).alias("reason"))
     errors = catalog.where(F.col("reason").isNotNull()).select(
@@ -121,7 +112,7 @@ def extract_training_features(spark: SparkSession, root: str, out_dir: str | Non
     returns the written rows read back: ``min .. kurtosis, label, patient_id, batch``."""
     out = out_dir or new_work_dir(spark, "training")
     catalog, timeline, runs = rate_inputs(spark, root, batches)
-    _write_quarantine(quarantine(spark, root, catalog, batches), f"{out}/quarantine")
+    _write_quarantine(quarantine(ArchiveTable(spark, root), catalog, batches), f"{out}/quarantine")
     ff.write_train_features(training_rows(runs, timeline, _labels(spark, root)), f"{out}/train")
     back = ff.read_train_features(spark, f"{out}/train")
     return back.withColumn("patient_id", F.col("patient_id").cast("int"))
@@ -133,7 +124,7 @@ def extract_scoring_features(spark: SparkSession, root: str, out_dir: str | None
     ``out_dir``, and returns the written rows read back."""
     out = out_dir or new_work_dir(spark, "scoring")
     catalog, timeline, runs = rate_inputs(spark, root, batches)
-    _write_quarantine(quarantine(spark, root, catalog, batches), f"{out}/quarantine")
+    _write_quarantine(quarantine(ArchiveTable(spark, root), catalog, batches), f"{out}/quarantine")
     ff.write_score_features(scoring_rows(runs, timeline, _labels(spark, root)), f"{out}/score")
     return _scoring_back(spark, f"{out}/score")
 
@@ -180,7 +171,7 @@ def run_feature_extraction(spark: SparkSession, root: str, out: str,
         if not batches:
             continue
         catalog, timeline, runs = rate_inputs(spark, root, batches)
-        (quarantine(spark, root, catalog, batches).withColumn("cohort", F.lit(cohort))
+        (quarantine(ArchiveTable(spark, root), catalog, batches).withColumn("cohort", F.lit(cohort))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("cohort", "batch").parquet(f"{out}/quarantine"))
         if cohort == "train":
@@ -236,7 +227,7 @@ def written_features(spark: SparkSession, out: str) -> DataFrame:
     score = ff.read_score_features(spark, out + "/score").select(
         F.lit("score").alias("cohort"), F.col("patient_id").cast("int").alias("patient_id"),
         "hour", *st.FEATURES, "label")
-    return train.unionByName(score)
+    return ft.drop_placeholder_rows(train.unionByName(score))
 
 
 def resume_feature_extraction(spark: SparkSession, root: str, out_dir: str | None = None,

@@ -31,7 +31,10 @@ from icuwave.functions.expressions import key_batch, key_patient, is_segment_fil
 from icuwave.operators import model as md
 from icuwave.operators import segments as sg
 from icuwave.operators import timeline as tl
+from icuwave.operators.rates import detect_rate_runs, timeline_runs
 from icuwave.plans import extraction as ex
+from icuwave.plans.archive import join_segment_bytes
+from icuwave.session import cut_lineage
 from icuwave.streaming.epochs import EpochTable, run_stream
 
 # How long a file waits for its partner, and how far uploads may arrive out of order.
@@ -195,7 +198,7 @@ def track_archive_inventory(stream: DataFrame, out: str, checkpoint: str,
             return
         landed.write(_land(df, keep_data=False), epoch)
         files = _touched(landed.read(spark, before=epoch + 1), df)
-        catalog, timeline, _ = ex.rates_from_files(files.drop("epoch", "batch", "patient_id"))
+        timeline = ex.timeline_from_files(files.drop("epoch", "batch", "patient_id"))
         inventory.write(tl.observed_hours(tl.series_lengths(timeline)), epoch)
 
     return run_stream(stream, handle, checkpoint, available_now)
@@ -211,12 +214,25 @@ RISK = T.StructType([
 ])
 
 
+SEGMENT_RATES = T.StructType([
+    T.StructField("batch", T.IntegerType()), T.StructField("patient_id", T.IntegerType()),
+    T.StructField("segment", T.StringType()),
+    T.StructField("runs", T.ArrayType(T.StructType([
+        T.StructField("pos", T.LongType()), T.StructField("n", T.LongType()), T.StructField("hr", T.FloatType())])))])
+
+
 def score_hours_stream(stream: DataFrame, model: PipelineModel, labels: DataFrame, out: str,
                        checkpoint: str, scoring_batches=tl.SCORING_BATCHES,
                        available_now: bool = True):
     """Scores scoring-cohort patient-hours as files arrive; ``out/risk`` holds, per patient-hour,
-    the score of the latest recomputation (incomplete hours NULL until they complete)."""
+    its latest score (incomplete hours NULL until they complete).
+
+    A segment is decoded in the micro-batch that completes its pair of files, and its heart rate is
+    kept in ``out/rates``; later micro-batches only place it on the patient's timeline.  Hours whose
+    score has not changed are not written again.
+    """
     landed = EpochTable(f"{out}/landed", LANDED, partition_by=["patient_id"])
+    rates = EpochTable(f"{out}/rates", SEGMENT_RATES, partition_by=["patient_id"])
     risk = EpochTable(f"{out}/risk", RISK)
     in_scope = stream.where(key_batch(F.col("path")).isin(*list(scoring_batches)))
 
@@ -225,11 +241,22 @@ def score_hours_stream(stream: DataFrame, model: PipelineModel, labels: DataFram
         if df.isEmpty():
             return
         landed.write(_land(df, keep_data=True), epoch)
-        files = _touched(landed.read(spark, before=epoch + 1), df).drop("epoch", "batch",
-                                                                        "patient_id")
-        _, timeline, runs = ex.rates_from_files(files)
-        rows = ex.scoring_rows(runs, timeline, labels)
-        risk.write(md.score_hourly_risk(model, rows), epoch)
+        files = _touched(landed.read(spark, before=epoch + 1), df)
+        timeline = ex.timeline_from_files(files.drop("epoch", "batch", "patient_id"))
+        arrived = df.select(F.substring_index("path", ".", 1).alias("stem")).distinct()
+        new = timeline.join(arrived, F.substring_index("dat_path", ".", 1) == F.col("stem"), "left_semi")
+        data = files.where(F.col("path").endswith(".dat")).select("path", "content")
+        rates.write(detect_rate_runs(join_segment_bytes(data, new)), epoch)
+        known = _touched(rates.read(spark, before=epoch + 1), df)
+        last = known.groupBy("patient_id", "segment").agg(F.max("epoch").alias("epoch"))
+        runs = cut_lineage(timeline_runs(known.join(last, ["patient_id", "segment", "epoch"]), timeline))
+        scored = md.score_hourly_risk(model, ex.scoring_rows(runs, timeline, labels))
+        # Compared before this micro-batch, so a replay writes the same rows.
+        before = risk.latest(spark, ["patient_id", "hour"], before=epoch).select(
+            "patient_id", "hour", F.struct("risk", "prediction").alias("earlier"))
+        changed = scored.join(before, ["patient_id", "hour"], "left").where(
+            F.col("earlier").isNull() | ~F.col("earlier").eqNullSafe(F.struct("risk", "prediction")))
+        risk.write(changed, epoch)
 
     return run_stream(in_scope, handle, checkpoint, available_now)
 

@@ -40,9 +40,10 @@ class EpochTable:
         df = read_if_written(spark, f"{self.path}/{EPOCH}=*", schema, basePath=self.path)
         return df if before is None else df.where(F.col(EPOCH) < before)
 
-    def latest(self, spark: SparkSession, keys: Sequence[str]) -> DataFrame:
-        """Per key, the row written by the latest epoch (an upsert view of the log)."""
-        df = self.read(spark)
+    def latest(self, spark: SparkSession, keys: Sequence[str], before: int | None = None) -> DataFrame:
+        """Per key, the row written by the latest epoch (an upsert view of the log), with ``before``
+        the latest one lower than it."""
+        df = self.read(spark, before)
         w = Window.partitionBy(*keys).orderBy(F.col(EPOCH).desc())
         return (df.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1)
                 .drop("_rank", EPOCH))
