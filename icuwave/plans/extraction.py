@@ -12,7 +12,7 @@ scoring) plus a quarantine table listing orphan files and undecodable segments w
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -140,30 +140,35 @@ QUARANTINE = T.StructType([
     T.StructField("path", T.StringType()), T.StructField("reason", T.StringType()),
     T.StructField("cohort", T.StringType()), T.StructField("batch", T.IntegerType())])
 
-PROGRESS_SCHEMA = T.StructType([T.StructField("cohort", T.StringType()),
-                                T.StructField("batch", T.IntegerType())])
+PROGRESS_SCHEMA = T.StructType([
+    T.StructField("cohort", T.StringType()), T.StructField("batch", T.IntegerType()),
+    T.StructField("patient_id", T.IntegerType())])
 
 
-def _completed(spark: SparkSession, out: str) -> set[tuple[str, int]]:
-    rows = read_if_written(spark, f"{out}/progress", PROGRESS_SCHEMA).collect()
-    return {(r.cohort, r.batch) for r in rows}
+def _progress(spark: SparkSession, out: str) -> DataFrame:
+    """Finished batches (``patient_id`` NULL) and the patients with rows in them."""
+    return read_if_written(spark, f"{out}/progress", PROGRESS_SCHEMA)
 
 
-def _mark_done(spark: SparkSession, out: str, cohort: str, batch: int) -> None:
-    spark.createDataFrame([(cohort, batch)], PROGRESS_SCHEMA).write.mode("append").parquet(
-        f"{out}/progress")
+def _mark_done(spark: SparkSession, out: str, cohort: str, batch: int, rows: DataFrame) -> None:
+    """Records a batch and its patients in one file, so either all of them count or none."""
+    done = rows.select("patient_id").distinct().union(spark.createDataFrame([(None,)], "patient_id int"))
+    (done.select(F.lit(cohort).alias("cohort"), F.lit(batch).alias("batch"), F.col("patient_id").cast("int"))
+     .coalesce(1).write.mode("append").parquet(f"{out}/progress"))
 
 
 def run_feature_extraction(spark: SparkSession, root: str, out: str,
                            train: Iterable[int] = TRAINING, score: Iterable[int] = SCORING,
-                           resume: bool = True) -> None:
+                           resume: bool = True,
+                           on_written: Callable[[str, int], None] = lambda cohort, batch: None) -> None:
     """Extracts and writes both feature sets under ``out``, committing batch by batch.
 
     Each batch's folders are replaced in one job (dynamic partition overwrite) and then recorded
-    in ``out/progress``; with ``resume`` a restart skips the recorded batches, so an interrupted
-    run finishes with every row exactly once.
+    in ``out/progress`` with their patients; ``on_written(cohort, batch)`` is called in between.
+    With ``resume`` a restart skips the recorded batches, so an interrupted run finishes with every
+    row exactly once.  :func:`finished_features` reads recorded patients only.
     """
-    done = _completed(spark, out) if resume else set()
+    done = {(r.cohort, r.batch) for r in _progress(spark, out).where("patient_id is null").collect()} if resume else set()
     todo = {"train": [b for b in train if ("train", b) not in done],
             "score": [b for b in score if ("score", b) not in done]}
     labels = _labels(spark, root)
@@ -174,18 +179,14 @@ def run_feature_extraction(spark: SparkSession, root: str, out: str,
         (quarantine(ArchiveTable(spark, root), catalog, batches).withColumn("cohort", F.lit(cohort))
          .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy("cohort", "batch").parquet(f"{out}/quarantine"))
-        if cohort == "train":
-            rows = training_rows(runs, timeline, labels)
-        else:
-            rows = scoring_rows(runs, timeline, labels)
-        rows = cut_lineage(rows)
+        make, write = ((training_rows, ff.write_train_features) if cohort == "train"
+                       else (scoring_rows, ff.write_score_features))
+        rows = cut_lineage(make(runs, timeline, labels))
         for b in batches:
             part = rows.where(F.col("batch") == b)
-            if cohort == "train":
-                ff.write_train_features(part, f"{out}/train", partition_overwrite="dynamic")
-            else:
-                ff.write_score_features(part, f"{out}/score", partition_overwrite="dynamic")
-            _mark_done(spark, out, cohort, b)
+            write(part, f"{out}/{cohort}", partition_overwrite="dynamic")
+            on_written(cohort, b)
+            _mark_done(spark, out, cohort, b, part)
 
 
 def feature_extraction_run(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
@@ -230,17 +231,33 @@ def written_features(spark: SparkSession, out: str) -> DataFrame:
     return ft.drop_placeholder_rows(train.unionByName(score))
 
 
+def finished_features(spark: SparkSession, out: str) -> DataFrame:
+    """:func:`written_features` of the patients that a run has recorded as finished; what a stopped run
+    left behind stays invisible."""
+    done = _progress(spark, out).select("cohort", "patient_id").distinct()
+    return written_features(spark, out).join(done, ["cohort", "patient_id"], "left_semi")
+
+
+class ExtractionStopped(Exception):
+    """Ends an extraction on purpose."""
+
+
 def resume_feature_extraction(spark: SparkSession, root: str, out_dir: str | None = None,
-                              first_attempt_batches: tuple[Iterable[int], Iterable[int]] = ((0, 1, 2), (6,))
-                              ) -> DataFrame:
-    """Runs extraction in two attempts: the first stops after the batches given (as if the job
-    had been interrupted), the second resumes from the recorded progress.  Returns the finished
-    output, which equals that of one uninterrupted run."""
+                              stop_at: tuple[str, int] = ("score", 6)) -> DataFrame:
+    """Stops an extraction after it has written the files of batch ``stop_at`` and before it records
+    them, then starts it again.  Returns the finished output, which equals that of one
+    uninterrupted run."""
     out = out_dir or new_work_dir(spark, "resumable")
-    train_first, score_first = first_attempt_batches
-    run_feature_extraction(spark, root, out, train=list(train_first), score=list(score_first))
-    run_feature_extraction(spark, root, out)
-    return written_features(spark, out)
+
+    def stop(cohort: str, batch: int) -> None:
+        if (cohort, batch) == stop_at:
+            raise ExtractionStopped(f"{cohort} batch {batch}")
+
+    try:
+        run_feature_extraction(spark, root, out, on_written=stop)
+    except ExtractionStopped:
+        run_feature_extraction(spark, root, out)
+    return finished_features(spark, out)
 
 
 def archive_heart_rate_series(spark: SparkSession, root: str) -> DataFrame:

@@ -164,3 +164,20 @@ def test_no_outcome_record_is_lost(spark, scratch):
                           (8, None, None, "subject_id")], key=repr)
     kept = spark.read.parquet(f"{scratch}/quarantine")
     assert {r.record for r in kept.collect()} == {lines[i] for i in (3, 4, 5, 6, 8)}
+
+
+def test_a_stopped_extraction_shows_only_finished_patients(spark, root, whole, scratch):
+    written = []
+
+    def stop(*batch):
+        written.append(batch)
+        if batch == ("score", 6):
+            raise ex.ExtractionStopped
+
+    with pytest.raises(ex.ExtractionStopped):
+        ex.run_feature_extraction(spark, root, scratch, on_written=stop)
+    assert not ex.ff.read_score_features(spark, f"{scratch}/score").isEmpty()
+    assert numbers(ex.finished_features(spark, scratch)) == {k: v for k, v in whole.items() if k[0] == "train"}
+    ex.run_feature_extraction(spark, root, scratch, on_written=lambda *batch: written.append(batch))
+    assert written.count(("train", 2)) == 1 and written.count(("score", 6)) == 2
+    assert numbers(ex.finished_features(spark, scratch)) == whole
