@@ -136,11 +136,11 @@ def nearest_vectors(vectors: DataFrame, queries: Column, key: str = "vec_id",
     rng = np.random.default_rng(29)
     forest = [ProjectionTree.fit(inside, depth, rng) for _ in range(trees)]
     visits = max(1, round(visited * trees * 2**depth)) if depth else 1
-    enough = k + k // 2
     tasks = min(trees << depth, max(1, -(-total * trees // TASK_ROWS)))
     per_task = -(-(trees << depth) // tasks)
     shipped = spark.sparkContext.broadcast(
-        (forest, sample["_node"].to_numpy(), matrix(sample["_vector"])))
+        (forest, sample["_node"].to_numpy(), matrix(sample["_vector"]),
+         np.array([(t << depth) + tree.leaves(inside) for t, tree in enumerate(forest)])))
 
     def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -151,18 +151,20 @@ def nearest_vectors(vectors: DataFrame, queries: Column, key: str = "vec_id",
                                     "_vector": batch["_vector"]})
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        trees_, known, seen = shipped.value
+        trees_, known, seen, seen_leaves = shipped.value
         for batch in batches:
             exact = matrix(batch["_vector"])
             directed = exact / np.linalg.norm(exact, axis=1, keepdims=True)
-            # A row below the sample's 3k/2-th best is not among the k best, as most of those are found.
             scores = exact @ seen.T
             scores[batch["_node"].to_numpy()[:, None] == known] = -np.inf
-            floor = (np.partition(scores, -enough, 1)[:, -enough] if len(known) > enough
-                     else np.full(len(batch), -np.inf))
-            for node, vector_, unit, bound in zip(batch["_node"], batch["_vector"], directed, floor):
+            for node, vector_, unit, sampled in zip(batch["_node"], batch["_vector"], directed, scores):
                 leaves = np.sort([(t << depth) + leaf for t, leaf in
                                   search_leaves(trees_, np.append(unit, 0.0), visits)])
+                # No row below the k-th best sample row of these leaves is among their k best.
+                visited_ = np.zeros(trees << depth, bool)
+                visited_[leaves] = True
+                met = sampled[visited_[seen_leaves].any(0)]
+                bound = np.partition(met, -k)[-k] if len(met) > k else -np.inf
                 task = leaves // per_task
                 cuts = np.flatnonzero(np.diff(task, prepend=-1))
                 yield pd.DataFrame({"_task": task[cuts], "_asked": node, "_vector": [vector_] * len(cuts),

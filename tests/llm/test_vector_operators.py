@@ -57,3 +57,12 @@ def test_nearest_vectors_are_found_and_ordered(table):
     few = nearest_vectors(table.where("vec_id in (0, 2, 4)"), F.col("vec_id") == 0)
     assert few.count() == 2
     assert nearest_vectors(table.limit(0), F.lit(True)).count() == 0
+
+
+def test_few_visited_leaves_still_give_full_lists(spark):
+    rng = np.random.default_rng(8)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(rng.normal(size=(3000, 16)))],
+                                  "vec_id long, embedding array<float>")
+    found = nearest_vectors(table, F.col("vec_id") % 20 == 0, visited=0.03)
+    assert {r["count"] for r in found.groupBy("query_id").count().collect()} == {20}
+    assert found.select("query_id").distinct().count() == 150
