@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,6 +18,28 @@ from icuwave.llm.vectors import matrix, usable
 CHUNK = 512
 # Rows that one task compares at a time, many small buckets together.
 TASK_ROWS = 8192
+# Unrelated vectors that a vector meets in a bucket, on average, whatever the size of the table.
+STRANGERS = 32
+
+
+def _same_step(distance: float, width: float) -> float:
+    """Probability that one projection puts two vectors at ``distance`` into the same step."""
+    ratio = width / distance
+    return (math.erf(ratio / math.sqrt(2))
+            - math.sqrt(2 / math.pi) / ratio * (1 - math.exp(-ratio * ratio / 2)))
+
+
+def table_shape(vectors: int, min_cosine: float, recall: float, width: float) -> tuple[int, int]:
+    """Number of hash tables, and of projections in each, for a table of so many vectors.
+
+    Projections grow with the logarithm of the table, so that buckets hold about as many unrelated
+    (orthogonal) vectors at every size. Tables then grow with a small power of it, 0.22 for a cosine of
+    0.93, so that a pair at ``min_cosine`` still shares a bucket with probability ``recall``.
+    """
+    near = _same_step(math.sqrt(max(2 - 2 * min_cosine, 1e-12)), width)
+    projections = max(1, math.ceil(math.log(max(vectors, 1) / STRANGERS) / -math.log(_same_step(math.sqrt(2), width))))
+    tables = math.ceil(math.log(1 - recall) / math.log1p(-near ** projections))
+    return tables, projections
 
 
 def bucket_keys(unit: np.ndarray, tables: int, projections: int, width: float) -> np.ndarray:
@@ -32,12 +55,20 @@ def bucket_keys(unit: np.ndarray, tables: int, projections: int, width: float) -
     return keys ^ (np.arange(tables, dtype=np.int64) * 0x9E3779B97F4A7C1)
 
 
-def _compare(rows: pd.DataFrame, least: float) -> pd.DataFrame:
+def _unit(vectors: np.ndarray) -> np.ndarray:
+    """Rows scaled to length 1, in double precision."""
+    # Scaling by the largest component first keeps the squares in range.
+    unit = vectors.astype(np.float64)
+    unit /= np.abs(unit).max(1, keepdims=True)
+    return unit / np.linalg.norm(unit, axis=1, keepdims=True)
+
+
+def _compare(rows: pd.DataFrame, least: float, kind: type) -> pd.DataFrame:
     """Links within one bucket, or between two chunks of it, summed up by vector.
 
     A pair counts in the first table in which it shares a bucket, so no pair counts twice.
     """
-    unit = np.stack([np.frombuffer(u, np.float64) for u in rows["_unit"]])
+    unit = _unit(np.stack([np.frombuffer(v, kind) for v in rows["_vector"]]))
     keys = np.stack(rows["_keys"].to_numpy())
     table, a, b = rows["_table"].iat[0], rows["_a"].iat[0], rows["_b"].iat[0]
     chunk = rows["_chunk"].to_numpy()
@@ -69,15 +100,16 @@ def _compare(rows: pd.DataFrame, least: float) -> pd.DataFrame:
 
 @with_own_names
 def near_vector_components(vectors: DataFrame, key: str = "vec_id", vector: str = "embedding",
-                           label: str = "label", min_cosine: float = 0.93, tables: int = 16,
-                           projections: int = 12, width: float = 2.2) -> DataFrame:
+                           label: str = "label", min_cosine: float = 0.93, recall: float = 0.95,
+                           width: float = 2.2) -> DataFrame:
     """Links vectors of equal ``label`` whose cosine is at least ``min_cosine``.
 
     The result has the columns of ``vectors`` without ``vector``, ``n_links`` (long: other rows linked
     directly), ``component_id`` (smallest ``key`` reachable by links, its own included) and ``kept``
-    (true for that row). Candidates share a bucket in one of ``tables`` hash tables and are then
-    compared exactly, in double precision. With the defaults a pair at cosine 0.93 is found with
-    probability 0.95, one at 0.99 practically always, and no link is reported below the threshold.
+    (true for that row). Candidates share a bucket in one of several hash tables and are then
+    compared exactly, in double precision. A pair at ``min_cosine`` is found with probability ``recall``,
+    closer ones more surely, and no link is reported below the threshold. :func:`table_shape` fits
+    the tables to the number of vectors, so comparisons grow little faster than the table.
 
     Defined results: rows with a null label, or a vector that is null, zero, or has a null or
     non-finite component, have no links and are kept; equal vectors link with each other; vectors of
@@ -88,6 +120,9 @@ def near_vector_components(vectors: DataFrame, key: str = "vec_id", vector: str
     vectors is split into chunks that are compared pair by pair in separate tasks.
     """
     kept = vectors.drop("n_links", "component_id", "kept")
+    tables, projections = table_shape(vectors.count(), min_cosine, recall, width)
+    # Vectors travel in their own precision, once per table.
+    kind = np.float32 if vectors.schema[vector].dataType.simpleString() == "array<float>" else np.float64
     linkable = usable(F.col(vector)) & F.col(label).isNotNull()
     rows = kept.withColumn("_node", F.when(linkable, F.xxhash64(label, vector))).withColumn(
         "_size", F.size(vector))
@@ -98,15 +133,12 @@ def near_vector_components(vectors: DataFrame, key: str = "vec_id", vector: str
     def hashed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for size, part in batch.groupby(batch["_vector"].map(len)):
-                unit = matrix(part["_vector"])
-                # Scaling by the largest component first keeps the squares in range.
-                unit = unit / np.abs(unit).max(1, keepdims=True)
-                unit /= np.linalg.norm(unit, axis=1, keepdims=True)
-                keys = bucket_keys(unit, tables, projections, width) + part["_kind"].to_numpy()[:, None]
+                found = matrix(part["_vector"])
+                keys = bucket_keys(_unit(found), tables, projections, width) + part["_kind"].to_numpy()[:, None]
                 yield pd.DataFrame({"_node": part["_node"], "_copies": part["_copies"],
-                                    "_unit": [u.tobytes() for u in unit], "_keys": list(keys)})
+                                    "_vector": [v.tobytes() for v in found.astype(kind)], "_keys": list(keys)})
 
-    nodes = stored(distinct.mapInPandas(hashed, "_node long, _copies long, _unit binary, _keys array<long>"),
+    nodes = stored(distinct.mapInPandas(hashed, "_node long, _copies long, _vector binary, _keys array<long>"),
                    "vector-buckets")
     sizes = (nodes.select(F.explode("_keys").alias("_bucket")).groupBy("_bucket")
              .agg(F.count("*").alias("_n")).where("_n > 1")
@@ -121,11 +153,11 @@ def near_vector_components(vectors: DataFrame, key: str = "vec_id", vector: str
     placed = placed.withColumn("_task", F.pmod(F.xxhash64("_bucket", "_a", "_b"), F.lit(tasks)))
 
     def compare(batch: pd.DataFrame) -> pd.DataFrame:
-        found = [_compare(part, min_cosine) for _, part in batch.groupby(["_bucket", "_a", "_b"], sort=False)]
+        found = [_compare(part, min_cosine, kind) for _, part in batch.groupby(["_bucket", "_a", "_b"], sort=False)]
         return pd.concat(found)
 
     links = stored(placed.select("_task", "_bucket", "_table", "_a", "_b", "_chunk", "_node", "_copies",
-                                 "_unit", "_keys")
+                                 "_vector", "_keys")
                    .groupBy("_task").applyInPandas(compare, "_node long, _to long, _links long"), "vector-links")
     counts = links.groupBy("_node").agg(F.sum("_links").alias("_links"))
     parts = connected_components(links.select("_node", "_to")).toDF("_node", "_part")

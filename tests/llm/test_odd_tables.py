@@ -1,5 +1,7 @@
 """Operators on tables whose columns are named like their own, and on very large counts and sets."""
 
+import collections
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -44,6 +46,35 @@ def test_totals_are_whole_above_32_bits(spark):
     assert exchange.read_totals(totals[totals["_block"] == 1]).tolist() == [3 * (2**32 - 1), 21]
 
 
+def test_two_hops_give_the_totals_of_one(spark, monkeypatch):
+    rng = np.random.default_rng(2)
+    rows = [(i, int(v)) for i in range(11) for v in rng.integers(0, 400, 60)]
+    blocked = spark.createDataFrame(rows, "_block int, value long")
+
+    def features(rows):
+        keys, counts = np.unique(rows["value"].to_numpy().astype(np.uint64) * np.uint64(2**55 + 1), return_counts=True)
+        return keys, counts.astype(np.uint32)
+
+    def totals():
+        found = exchange.corpus_totals(blocked, 11, features).toPandas()
+        return {block: (exchange.read_totals(part).tolist(), part["_odd"].sum(), part["_odd_total"].sum(), len(part))
+                for block, part in found.groupby("_block")}
+
+    one = totals()
+    monkeypatch.setattr(exchange, "ONE_HOP_BLOCKS", 1)
+    two = totals()
+    assert {b: t[:3] for b, t in one.items()} == {b: t[:3] for b, t in two.items()}
+    assert [t[3] for t in one.values()] == [11] * 11 and [t[3] for t in two.values()] == [4] * 11
+    counts = collections.Counter(v for _, v in rows)
+    assert all(t[0] == [counts[v] for v in sorted({v for b, v in rows if b == block})] for block, t in two.items())
+
+
+def test_texts_with_null_keys_spread_over_blocks(spark):
+    docs = spark.createDataFrame([(None, f"made up text {i}") for i in range(200)], "doc_id long, text string")
+    blocked, blocks = exchange.with_blocks(docs, "text", F.col("doc_id"))
+    assert blocked.select("_block").distinct().count() == blocks > 1
+
+
 def test_large_groups_of_long_near_copies_are_joined_in_parts(spark, monkeypatch):
     rng = np.random.default_rng(4)
     base = [f"w{i}" for i in range(3000)]

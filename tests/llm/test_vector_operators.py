@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from icuwave.llm.near_vectors import near_vector_components
+from icuwave.llm.near_vectors import bucket_keys, near_vector_components, table_shape
 from icuwave.llm.rp_forest import nearest_vectors
 
 
@@ -42,6 +42,20 @@ def test_links_match_all_pairs(table):
     assert all(got[i].n_links == 0 and got[i].kept for i in range(400, 406))
 
 
+@pytest.mark.parametrize("vectors", [100, 10_000, 100_000_000])
+def test_hash_tables_find_pairs_and_part_strangers(vectors):
+    """Four times the vectors need under eight times the comparisons, at equal recall."""
+    tables, projections = table_shape(vectors, 0.93, 0.95, 2.2)
+    rng = np.random.default_rng(3)
+    unit = np.linalg.qr(rng.standard_normal((2000, 64, 2)))[0]
+    a, stranger = unit[..., 0], unit[..., 1]
+    close = 0.93 * a + np.sqrt(1 - 0.93 ** 2) * stranger
+    keys, near, far = (bucket_keys(x, tables, projections, 2.2) for x in (a, close, stranger))
+    assert (keys == near).any(1).mean() > 0.93
+    assert (keys == far).mean() * vectors < 60
+    assert 4 * table_shape(4 * vectors, 0.93, 0.95, 2.2)[0] < 8 * tables
+
+
 def test_nearest_vectors_are_found_and_ordered(table):
     rows, m = _usable(table.collect())
     ids = np.array([r.vec_id for r in rows])
