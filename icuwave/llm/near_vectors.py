@@ -63,39 +63,61 @@ def _unit(vectors: np.ndarray) -> np.ndarray:
     return unit / np.linalg.norm(unit, axis=1, keepdims=True)
 
 
-def _compare(rows: pd.DataFrame, least: float, kind: type) -> pd.DataFrame:
-    """Links within one bucket, or between two chunks of it, summed up by vector.
+def _links(unit: np.ndarray, keys: np.ndarray, copies: np.ndarray, left: np.ndarray, right: np.ndarray,
+           table: int, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """Number of links of each vector of a bucket, and the first vector that its links there lead to.
 
-    A pair counts in the first table in which it shares a bucket, so no pair counts twice.
+    ``left`` and ``right`` are the rows of the two chunks to compare, or twice those of one. A pair counts
+    in the first table in which it shares a bucket, so no pair counts twice.
     """
-    unit = _unit(np.stack([np.frombuffer(v, kind) for v in rows["_vector"]]))
-    keys = np.stack(rows["_keys"].to_numpy())
-    table, a, b = rows["_table"].iat[0], rows["_a"].iat[0], rows["_b"].iat[0]
-    chunk = rows["_chunk"].to_numpy()
-    left, right = np.flatnonzero(chunk == a), np.flatnonzero(chunk == b)
     x, y = np.nonzero(unit[left] @ unit[right].T >= least)
     x, y = left[x], right[y]
-    keep = x < y if a == b else np.ones(len(x), bool)
-    for t in range(table):
-        keep &= keys[x, t] != keys[y, t]
-    x, y = x[keep], y[keep]
-    copies = rows["_copies"].to_numpy()
-    n = len(rows)
-    links = np.bincount(x, copies[y], n) + np.bincount(y, copies[x], n)
+    if left is right:
+        x, y = x[x < y], y[x < y]
+    if len(x) and table:
+        new = (keys[x, :table] != keys[y, :table]).all(1)
+        x, y = x[new], y[new]
+    n = len(unit)
     top = np.arange(n)
-    while len(x):  # the smallest row number spreads along the links
+    if not len(x):
+        return np.zeros(n), top
+    links = np.bincount(x, copies[y], n) + np.bincount(y, copies[x], n)
+    while True:  # the smallest row number spreads along the links
         low = np.minimum(top[x], top[y])
         new = top.copy()
         np.minimum.at(new, x, low)
         np.minimum.at(new, y, low)
         new = new[new]
         if (new == top).all():
-            break
+            return links, top
         top = new
-    node = rows["_node"].to_numpy()
-    found = links > 0
-    return pd.DataFrame({"_node": node[found], "_to": node[top[found]],
-                         "_links": links[found].astype(np.int64)})
+
+
+def _compare(rows: pd.DataFrame, least: float, kind: type) -> pd.DataFrame:
+    """Links within the buckets of one task, summed up by bucket and vector.
+
+    The task's vectors are unpacked together, as most buckets hold few of them.
+    """
+    found = []
+    for _, part in rows.groupby(rows["_vector"].map(len)):
+        part = part.sort_values(["_bucket", "_a", "_b"])
+        unit = _unit(np.frombuffer(b"".join(part["_vector"]), kind).reshape(len(part), -1))
+        keys = np.stack(part["_keys"].to_numpy())
+        node, copies, table, chunk, a, b = (
+            part[c].to_numpy() for c in ("_node", "_copies", "_table", "_chunk", "_a", "_b"))
+        place = part[["_bucket", "_a", "_b"]].to_numpy()
+        starts = np.flatnonzero(np.append(True, (place[1:] != place[:-1]).any(1)))
+        for i, j in zip(starts, np.append(starts[1:], len(part))):
+            left = right = np.flatnonzero(chunk[i:j] == a[i])
+            if a[i] != b[i]:
+                right = np.flatnonzero(chunk[i:j] == b[i])
+            links, top = _links(unit[i:j], keys[i:j], copies[i:j], left, right, table[i], least)
+            linked = links > 0
+            if linked.any():
+                found.append((node[i:j][linked], node[i:j][top[linked]], links[linked]))
+    columns = zip(*found) if found else [[np.empty(0)]] * 3
+    return pd.DataFrame({name: np.concatenate(list(c)).astype(np.int64)
+                         for name, c in zip(("_node", "_to", "_links"), columns)})
 
 
 @with_own_names
@@ -152,13 +174,10 @@ def near_vector_components(vectors: DataFrame, key: str = "vec_id", vector: str
     tasks = max(int(vectors.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-members // TASK_ROWS))
     placed = placed.withColumn("_task", F.pmod(F.xxhash64("_bucket", "_a", "_b"), F.lit(tasks)))
 
-    def compare(batch: pd.DataFrame) -> pd.DataFrame:
-        found = [_compare(part, min_cosine, kind) for _, part in batch.groupby(["_bucket", "_a", "_b"], sort=False)]
-        return pd.concat(found)
-
     links = stored(placed.select("_task", "_bucket", "_table", "_a", "_b", "_chunk", "_node", "_copies",
                                  "_vector", "_keys")
-                   .groupBy("_task").applyInPandas(compare, "_node long, _to long, _links long"), "vector-links")
+                   .groupBy("_task").applyInPandas(lambda rows: _compare(rows, min_cosine, kind),
+                                                    "_node long, _to long, _links long"), "vector-links")
     counts = links.groupBy("_node").agg(F.sum("_links").alias("_links"))
     parts = connected_components(links.select("_node", "_to")).toDF("_node", "_part")
 
