@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from icuwave.llm.shared import stored
 
 # Characters of text per block; a block and its counts fit into the memory of one Python worker.
-BLOCK_CHARS = 6_000_000
+BLOCK_CHARS = 3_000_000
 # Up to this number of blocks one hop is cheaper, as hashes then cross the network only once.
 ONE_HOP_BLOCKS = 2000
 
