@@ -124,35 +124,32 @@ class ArchiveFolder:
         # No folder above the batches' can follow them, so the last match is the key.
         return F.regexp_extract(path, r"^.*/(1\.0/p0[0-9]/.*)$", 1)
 
-    def _read(self, kind: str, batches: Iterable[int] | None) -> DataFrame:
+    def _found(self, kind: str, batches: Iterable[int] | None) -> DataFrame:
         folders = self._folders(batches)
         if not folders:
             return self.spark.createDataFrame([], BINARY_FILE)
-        found = (self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-                 .option("pathGlobFilter", f"{_SEGMENT_NAME}.{kind}").load(folders))
+        return (self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+                .option("pathGlobFilter", f"{_SEGMENT_NAME}.{kind}").load(folders))
+
+    def _keyed(self, found: DataFrame) -> DataFrame:
         return found.withColumn("path", self._key(F.col("path"))).where(is_segment_file(F.col("path")))
 
     def files(self, batches: Iterable[int] | None = None) -> DataFrame:
         """``path, modified, length`` of segment headers and data files, which are not opened.
 
-        Spark's file readers skip empty files, so all names are listed a second way.  Files found
-        only there are empty, and their upload time is unknown.
+        Spark's file readers skip empty files, but their listing has them.  Files found only there are
+        empty, and their upload time is unknown.
         """
-        filled = self._read("{hea,dat}", batches).select(
+        found = self._found("{hea,dat}", batches)
+        filled = self._keyed(found).select(
             "path", F.col("modificationTime").cast("timestamp_ntz").alias("modified"), "length")
-        patterns = [f"{folder}/*/{_SEGMENT_NAME}.{{hea,dat}}" for folder in self._folders(batches)]
-        if not patterns:
-            return filled
-        names = self.spark.sparkContext.newAPIHadoopFile(
-            ",".join(patterns), "org.apache.spark.input.StreamInputFormat",
-            "java.lang.String", "org.apache.spark.input.PortableDataStream").keys().map(lambda name: (name,))
-        listed = self.spark.createDataFrame(names, "name string").select(self._key(F.col("name")).alias("path"))
-        return (listed.where(is_segment_file(F.col("path"))).join(filled, "path", "left")
+        listed = self._keyed(self.spark.createDataFrame([(name,) for name in found.inputFiles()], "path string"))
+        return (listed.join(filled, "path", "left")
                 .select("path", "modified", F.coalesce("length", F.lit(0)).alias("length")))
 
     def contents(self, kind: str, batches: Iterable[int] | None = None) -> DataFrame:
         """``path, content`` of the segment files whose names end in ``.<kind>``; no others are opened."""
-        return self._read(kind, batches).select("path", "content")
+        return self._keyed(self._found(kind, batches)).select("path", "content")
 
 
 PACKED = ("patient_id int, segment string, header binary, data binary, header_modified timestamp_ntz, "

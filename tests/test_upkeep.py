@@ -9,6 +9,7 @@ from datetime import datetime
 
 import numpy as np
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 from icuwave.operators import rates as rt
@@ -81,6 +82,18 @@ def test_files_give_the_same_segments_as_the_table(spark, root, folder):
     assert opened and all(len(n) == 16 and n.endswith(".hea") for n in opened)
 
 
+def test_one_listing_finds_empty_files_too(spark, tmp_path, monkeypatch):
+    """Hadoop's input formats list on one thread, which takes minutes for a large archive."""
+    monkeypatch.delattr(SparkContext, "newAPIHadoopFile")
+    patient = tmp_path / "1.0" / "p00" / "p000020"
+    patient.mkdir(parents=True)
+    for name, content in (("3000020_0001.hea", b"made up"), ("3000020_0001.dat", b""), ("3000020.hea", b"master")):
+        (patient / name).write_bytes(content)
+    found = ArchiveFolder(spark, str(tmp_path)).files().collect()
+    assert sorted((r.path[-16:], r.length, r.modified is None) for r in found) == [
+        ("3000020_0001.dat", 0, True), ("3000020_0001.hea", 7, False)]
+
+
 def test_features_from_files_equal_those_from_tables(spark, root, folder, whole, scratch):
     names = ["ROW_ID", "SUBJECT_ID", "GENDER", "DOB", "DOD", "DOD_HOSP", "DOD_SSN", "EXPIRE_FLAG"]
     spark.read.parquet(f"{root}/patients.parquet").toDF(*names).coalesce(1).write.csv(f"{scratch}/csv", header=True)
