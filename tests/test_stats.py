@@ -91,6 +91,19 @@ def test_incomplete_hours_are_padded(spark):
     assert not by[(2, 2)].complete
 
 
+def test_rates_that_return_in_later_hours_count_together(spark):
+    runs = st.as_runs(_samples(spark, [60, 60, 75, 90, 90, 75, 75, 60, 90, 75, 80]))
+    rows = st.hourly_statistics(runs, period=5, min_samples=0).orderBy("hour").collect()
+    assert [(r.hour, r["mode"], r["median"], r["mean"]) for r in rows] == [(1, 60.0, 75.0, 75.0), (2, 75.0, 75.0, 75.0)]
+
+
+def test_histograms_are_not_repeated_for_later_hours(spark, capsys):
+    """Repeated rows that wait in joins and windows take many times the memory of the runs."""
+    st.hourly_statistics(st.as_runs(_samples(spark, range(70))), period=5).explain()
+    plan = capsys.readouterr().out
+    assert "Aggregate" in plan and "Window" not in plan and "Join" not in plan
+
+
 def test_expand_horizons(spark):
     s = _samples(spark, list(range(70)))
     rows = st.expand_horizons(s, period=5).collect()
