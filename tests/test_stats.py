@@ -97,9 +97,10 @@ def test_rates_that_return_in_later_hours_count_together(spark):
     assert [(r.hour, r["mode"], r["median"], r["mean"]) for r in rows] == [(1, 60.0, 75.0, 75.0), (2, 75.0, 75.0, 75.0)]
 
 
-def test_histograms_are_not_repeated_for_later_hours(spark, capsys):
+@pytest.mark.parametrize("statistics", [st.hourly_statistics, st.padded_hourly_statistics])
+def test_histograms_are_not_repeated_for_later_hours(spark, capsys, statistics):
     """Repeated rows that wait in joins and windows take many times the memory of the runs."""
-    st.hourly_statistics(st.as_runs(_samples(spark, range(70))), period=5).explain()
+    statistics(st.as_runs(_samples(spark, range(70))), period=5).explain()
     plan = capsys.readouterr().out
     assert "Aggregate" in plan and "Window" not in plan and "Join" not in plan
 
